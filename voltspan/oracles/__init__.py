@@ -1,0 +1,5 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, for tests."""
+
+from voltspan.oracles.sessions import ORACLE_SQL
+
+__all__ = ["ORACLE_SQL"]

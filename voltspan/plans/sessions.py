@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltspan.operators import cleaning, intervals
-from voltspan.session import prepare_session
+from voltspan.operators import cleaning, intervals, profiling
+from voltspan.session import prepare_session, stored
 from voltspan.sources import raw_sessions
-from voltspan.sources.tables import table_path
+from voltspan.sources.tables import table_path, write_report, write_table
 
 RAW_TABLE = "charging_sessions"
 
@@ -30,3 +30,123 @@ def clean_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_hour_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense station-hour demand panel built from the clean sessions."""
     return intervals.panel_from_sessions(clean_sessions(spark, data_dir))
+
+
+def panel_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel written once per session, for jobs that read it several times."""
+    return stored(spark, ("panel", data_dir), lambda: station_hour_panel(spark, data_dir))
+
+
+def header_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export headers mapped to standard names, with the required flag; fails on missing required names."""
+    prepare_session(spark)
+    headers = raw_sessions.export_headers(spark, table_path(data_dir, RAW_TABLE))
+    return raw_sessions.header_mapping_frame(spark, headers)
+
+
+def session_time_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed start, end and overnight flag for every raw row (repeats kept)."""
+    return cleaning.session_time_rows(raw_session_read(spark, data_dir))
+
+
+def session_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_sessions(spark, data_dir)
+
+
+def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning_result(spark, data_dir).report()
+
+
+def rejected_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning_result(spark, data_dir).rejected()
+
+
+def rejects_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning_result(spark, data_dir).rejects_by_station()
+
+
+def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_session_read(spark, data_dir)
+    return profiling.schema_profile(raw, cleaning.distinct_lines(raw))
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.column_profile(raw_session_read(spark, data_dir))
+
+
+def monthly_session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.monthly_session_counts(session_time_parsing(spark, data_dir))
+
+
+def seeded_session_sample(spark: SparkSession, data_dir: str, n: int = 4000, seed: int = 42) -> DataFrame:
+    return profiling.seeded_sample(clean_sessions(spark, data_dir), n, seed)
+
+
+def session_hour_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intervals.session_hour_slices(clean_sessions(spark, data_dir))
+
+
+def observed_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intervals.observed_station_hours(session_hour_slices(spark, data_dir))
+
+
+def system_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intervals.system_hourly_series(station_hour_panel(spark, data_dir))
+
+
+def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.panel_summary(station_hour_panel(spark, data_dir))
+
+
+def panel_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.panel_key_check(station_hour_panel(spark, data_dir))
+
+
+def target_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.target_histograms(station_hour_panel(spark, data_dir))
+
+
+def seasonal_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.seasonal_profiles(station_hour_panel(spark, data_dir))
+
+
+def weekday_hour_matrix(spark: SparkSession, data_dir: str, target: str = "session_count") -> DataFrame:
+    return profiling.weekday_hour_matrix(station_hour_panel(spark, data_dir), target)
+
+
+def energy_by_demand_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.energy_by_demand_level(station_hour_panel(spark, data_dir))
+
+
+def top_station_days(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    return profiling.top_station_days(station_hour_panel(spark, data_dir), k)
+
+
+def energy_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.energy_quantiles_approx(station_hour_panel(spark, data_dir))
+
+
+def run_session_cleaning(spark: SparkSession, data_dir: str, output_dir: str) -> dict:
+    """Clean the export and write clean sessions, the quarantine table and the cleaning report.
+
+    Fails listing missing required columns before any data is read.
+    """
+    result = cleaning_result(spark, data_dir)
+    out = output_dir.rstrip("/")
+    write_table(result.clean, f"{out}/clean_sessions")
+    write_table(result.rejected(), f"{out}/rejected_sessions")
+    report = result.report()
+    write_report(report, f"{out}/cleaning_report")
+    return report.first().asDict()
+
+
+def run_panel_build(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Write the station-hour panel; an empty panel or a duplicate key fails the job."""
+    panel = station_hour_panel(spark, data_dir)
+    path = f"{output_dir.rstrip('/')}/station_hour_panel"
+    write_table(panel, path)
+    written = spark.read.parquet(path)
+    if written.isEmpty():
+        raise ValueError("no clean sessions: the station-hour panel is empty")
+    profiling.assert_unique_panel(written)
+    return written

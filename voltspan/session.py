@@ -57,3 +57,35 @@ def shared_checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint root."""
     return f"{shared_checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str):
+    """Write a DataFrame as Parquet under the shared checkpoint root and read it back.
+
+    Used where a derived table feeds several later plans (the panel, the feature
+    table): the lineage is cut, the table survives executor loss, and later
+    scans get column pruning and filter pushdown.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
+
+
+_STORED: dict[tuple, str] = {}
+
+
+def stored(spark: SparkSession, key: tuple, build):
+    """A derived table written once per session and key, then reused by later jobs."""
+    full_key = (spark.sparkContext.applicationId, *key)
+    path = _STORED.get(full_key)
+    if path is not None:
+        try:
+            return spark.read.parquet(path)
+        except Exception:
+            _STORED.pop(full_key, None)
+    df = build()
+    path = new_work_dir(spark, "-".join(str(k) for k in key if isinstance(k, str))[-60:].replace("/", "_"))
+    df.write.mode("error").parquet(path)
+    _STORED[full_key] = path
+    return spark.read.parquet(path)
