@@ -42,9 +42,12 @@ CLEAN_COLUMNS = SESSION_COLUMNS + [
 DUPLICATE_CHUNK_ROWS = 10_000
 
 
-def distinct_lines(raw: DataFrame) -> DataFrame:
-    """Distinct export lines with ``copies``, the number of equal lines (NULL equals NULL)."""
-    return raw.groupBy(*SESSION_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+def distinct_lines(raw: DataFrame, *extra) -> DataFrame:
+    """Distinct export lines with ``copies``, the number of equal lines (NULL equals NULL).
+
+    ``extra`` aggregates (for example the first landing time) are kept per line.
+    """
+    return raw.groupBy(*SESSION_COLUMNS).agg(F.count(F.lit(1)).alias("copies"), *extra)
 
 
 def session_times(date: Column, connected: Column, disconnected: Column) -> tuple[Column, Column, Column]:
@@ -160,9 +163,9 @@ class CleaningResult:
         return rejects_by_station(self.lines)
 
 
-def clean_sessions(raw: DataFrame) -> CleaningResult:
+def clean_sessions(raw: DataFrame, *extra) -> CleaningResult:
     """Run the cleaning stages over a raw export (text columns, missing tokens already NULL)."""
-    return CleaningResult(parse_lines(distinct_lines(raw)))
+    return CleaningResult(parse_lines(distinct_lines(raw, *extra)))
 
 
 def _count_where(cond: Column) -> Column:
