@@ -79,10 +79,10 @@ def training_quantile(train: DataFrame, target: str = "session_count", q: float
 
 def clip(raw: Column, cap: Column | None = None) -> Column:
     """Floor at 0 and, when the cap is positive, cap; NULL stays NULL."""
-    floored = F.when(raw.isNotNull(), F.greatest(raw, F.lit(0.0)))
-    if cap is None:
-        return floored
-    return F.when(cap > 0, F.least(floored, cap)).otherwise(floored)
+    floored = F.greatest(raw, F.lit(0.0))
+    if cap is not None:
+        floored = F.when(cap > 0, F.least(floored, cap)).otherwise(floored)
+    return F.when(raw.isNotNull(), floored)
 
 
 def blend(predictions: list[Column], weights: list[float]) -> Column:
