@@ -129,3 +129,23 @@ def test_scoring_rejects_missing_features(spark):
     assert out[2].rejected and list(out[2].missing_features) == ["lag_1h_sessions"]
     assert list(out[3].missing_features) == ["is_peak_hour", "lag_1h_sessions"]
     assert out[4].rejected and out[4].station_name is None
+
+
+def test_ridge_matches_closed_form(spark):
+    import numpy as np
+
+    from voltspan.operators import models
+
+    rng = np.random.default_rng(3)
+    n = 300
+    x = rng.normal(size=(n, 2)) * np.array([1.0, 3.0])
+    y = 1.0 + x @ np.array([2.0, -1.0]) + rng.normal(scale=0.1, size=n)
+    rows = [(f"S{i % 3}", "L", float(a), float(b), float(t)) for i, ((a, b), t) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, "station_name string, location_name string, a double, b double, y double")
+    df = df.withColumn("hour_ts", F.current_timestamp())
+    got = models.fit_linear(df, ["a", "b"], "y", "ridge", alpha=15.0).raw(df).toPandas()["raw_prediction"].to_numpy()
+    design = np.hstack([x / x.std(axis=0), np.eye(3)[[i % 3 for i in range(n)]]])
+    centred = design - design.mean(axis=0)
+    w = np.linalg.solve(centred.T @ centred + 15.0 * np.eye(design.shape[1]), centred.T @ (y - y.mean()))
+    expected = design @ w + (y.mean() - design.mean(axis=0) @ w)
+    np.testing.assert_allclose(got, expected, atol=1e-6)
