@@ -150,3 +150,18 @@ def run_panel_build(spark: SparkSession, data_dir: str, output_dir: str) -> Data
         raise ValueError("no clean sessions: the station-hour panel is empty")
     profiling.assert_unique_panel(written)
     return written
+
+
+# Names under which the clean session table may have been written.
+CLEAN_TABLE_CANDIDATES = ["clean_sessions", "cleaned_sessions", "sessions_clean"]
+
+
+def result_table_preview(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
+    """Run the cleaning job into a work folder, then preview its clean session table by candidate names."""
+    from voltspan.session import new_work_dir
+    from voltspan.sources.results import preview, read_result_table
+
+    out = new_work_dir(spark, "cleaning-job")
+    run_session_cleaning(spark, data_dir, out)
+    table = read_result_table(spark, out, CLEAN_TABLE_CANDIDATES)
+    return preview(table, limit, ["session_start", "station_name", "location_name", "driver_id"])
