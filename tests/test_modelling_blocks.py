@@ -149,3 +149,34 @@ def test_ridge_matches_closed_form(spark):
     w = np.linalg.solve(centred.T @ centred + 15.0 * np.eye(design.shape[1]), centred.T @ (y - y.mean()))
     expected = design @ w + (y.mean() - design.mean(axis=0) @ w)
     np.testing.assert_allclose(got, expected, atol=1e-6)
+
+
+def test_permutation_importance_matches_brute_force(spark):
+    import numpy as np
+
+    from voltspan.operators import importance, models
+
+    rng = np.random.default_rng(5)
+    n = 60
+    x = rng.normal(size=(n, 2))
+    y = 3.0 * x[:, 0] + 0.1 * x[:, 1] + rng.normal(scale=0.05, size=n)
+    t0 = datetime(2024, 1, 1)
+    rows = [("S", "L", t0 + timedelta(hours=i), float(a), float(b), float(t)) for i, ((a, b), t) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, "station_name string, location_name string, hour_ts timestamp, a double, b double, y double")
+    model = models.fit_linear(df, ["a", "b"], "y", "ridge", alpha=0.0)
+    got = {r.feature: r.importance_mean for r in importance.permutation_importance(model, df).collect()}
+    assert got["a"] > got["b"] > -0.05
+    # Brute force: shift each input by the same seeded offsets and rescore.
+    pred = model.raw(df).orderBy("hour_ts").toPandas()
+    base = np.sqrt(np.mean((pred["raw_prediction"] - pred["y"]) ** 2))
+    gen = np.random.default_rng(42)
+    offsets = [int(gen.integers(1, n)) for _ in range(3)]
+    coef = dict(model.coefficients())
+    for f in ["a", "b"]:
+        scaled = pred[f"_n_{f}"].to_numpy()
+        incs = []
+        for off in offsets:
+            other = np.roll(scaled, -off)
+            p = pred["raw_prediction"].to_numpy() + coef[f] * (other - scaled)
+            incs.append(np.sqrt(np.mean((p - pred["y"].to_numpy()) ** 2)) - base)
+        assert got[f] == pytest.approx(np.mean(incs), abs=1e-9)
