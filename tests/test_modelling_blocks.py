@@ -180,3 +180,32 @@ def test_permutation_importance_matches_brute_force(spark):
             p = pred["raw_prediction"].to_numpy() + coef[f] * (other - scaled)
             incs.append(np.sqrt(np.mean((p - pred["y"].to_numpy()) ** 2)) - base)
         assert got[f] == pytest.approx(np.mean(incs), abs=1e-9)
+
+
+def test_model_comparison_rules(spark):
+    import numpy as np
+
+    from voltspan.plans.modeling import compare_models
+
+    rng = np.random.default_rng(11)
+    t0 = datetime(2024, 1, 1)
+    rows = []
+    for h in range(240):
+        for s in ("A", "B", "C"):
+            x = float(rng.poisson(2))
+            y = int(max(0, round(0.8 * x + rng.normal(scale=0.3))))
+            rows.append((s, "L", t0 + timedelta(hours=h), y, float(y) * 2.0, x, float(rng.poisson(2)), float(rng.poisson(2)), x * 2.0, 1.0, 1.0))
+    df = spark.createDataFrame(
+        rows,
+        "station_name string, location_name string, hour_ts timestamp, session_count long, total_energy_kwh double, "
+        "lag_1h_sessions double, lag_24h_sessions double, lag_168h_sessions double, lag_1h_energy double, lag_24h_energy double, lag_168h_energy double",
+    )
+    train, test = validation.train_test(df)
+    table, fitted, winner = compare_models(train, test, ["lag_1h_sessions", "lag_24h_sessions"])
+    rows = {r.model: r for r in table.collect()}
+    assert sum(r.winner for r in rows.values()) == 1
+    assert winner in fitted and rows[winner].error is None
+    assert rows["Baseline_lag_1h_sessions"].cv_rmse_mean is None and rows["Baseline_lag_1h_sessions"].train_seconds == 0.0
+    assert rows["Ridge"].cv_rmse_mean is not None
+    best_baseline = max(r.r2 for m, r in rows.items() if m.startswith("Baseline_"))
+    assert rows["Ridge"].kept == (rows["Ridge"].r2 > best_baseline)
