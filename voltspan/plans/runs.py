@@ -102,3 +102,72 @@ def charging_forecast_run(spark: SparkSession, data_dir: str, output_dir: str |
     )
     write_report(report, f"{out}/run_report")
     return report
+
+
+def _comparison_metrics(table: DataFrame, task: str) -> DataFrame:
+    return table.select(F.lit(task).alias("task"), "model", "mae", "rmse", "r2", "wmape_pct")
+
+
+def extended_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Extended run: extended features, demand and stacked energy models, evaluation, segments and forecasts.
+
+    Writes every result table under ``output_dir`` and returns one row per table with its row count.
+    """
+    from voltspan.operators import features as fx
+    from voltspan.operators import segments
+    from voltspan.plans import drivers
+    from voltspan.plans import forecasting as forecast_jobs
+
+    out = (output_dir or new_work_dir(spark, "extended-analysis-run")).rstrip("/")
+    written: list[tuple[str, str]] = []
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        path = f"{out}/{name}"
+        write_table(df, path)
+        written.append((name, path))
+        return spark.read.parquet(path)
+
+    sessions.run_session_cleaning(spark, data_dir, out)
+    written += [("clean_sessions", f"{out}/clean_sessions"), ("rejected_sessions", f"{out}/rejected_sessions")]
+    panel = keep(sessions.panel_table(spark, data_dir), "station_hour_panel")
+    profiling.assert_unique_panel(panel)
+    table = keep(feature_jobs.extended_feature_rows(spark, data_dir), "feature_table_extended")
+    train, test = validation.train_test(table)
+    audit = keep(
+        validation.feature_audit(train, validation.candidate_features(table.columns), fx.EXTENDED.audit_threshold),
+        "feature_audit",
+    )
+    kept = validation.kept_features(audit)
+    keep(validation.split_summary(table), "split_summary")
+    demand_table, demand_models, demand_winner = compare_models(train, test, kept, "session_count", folds_cap=5)
+    demand_table = keep(demand_table, "demand_model_comparison")
+    demand_preds = keep(demand_models[demand_winner].predict(test), "demand_test_predictions_raw")
+    keep(evaluation.prediction_errors(demand_preds), "demand_test_predictions")
+    keep(evaluation.series_metrics(demand_preds), "demand_series_metrics")
+    keep(evaluation.system_actual_vs_predicted(evaluation.prediction_errors(demand_preds)), "demand_system_actual_vs_predicted")
+    winner = demand_models[demand_winner]
+
+    def with_demand(df: DataFrame) -> DataFrame:
+        raw = winner.raw(df).select(*SERIES_KEYS, "hour_ts", F.greatest(F.lit(0.0), F.col("raw_prediction")).alias("predicted_demand"))
+        return df.join(raw, [*SERIES_KEYS, "hour_ts"])
+
+    energy_inputs = [c for c in kept if "energy" in c] + ["predicted_demand"]
+    energy_table, energy_models, energy_winner = compare_models(
+        with_demand(train), with_demand(test), energy_inputs, "total_energy_kwh", folds_cap=5
+    )
+    energy_table = keep(energy_table, "energy_model_comparison")
+    energy_preds = energy_models[energy_winner].predict(with_demand(test))
+    keep(evaluation.prediction_errors(energy_preds, "total_energy_kwh"), "energy_test_predictions")
+    metrics = _comparison_metrics(demand_table, "demand").unionByName(_comparison_metrics(energy_table, "energy"))
+    keep(evaluation.leaderboard(metrics), "model_leaderboard")
+    keep(evaluation.baseline_uplift(metrics), "baseline_uplift")
+    keep(drivers.profile_table(spark, data_dir), "driver_profiles")
+    assignments, score = drivers.segmentation(spark, data_dir)
+    assignments = keep(assignments, "segment_assignments")
+    keep(segments.segment_summary(assignments, drivers.profile_table(spark, data_dir), score), "segment_summary")
+    keep(segments.pca_projection(drivers.clustering_points(spark, data_dir)), "driver_pca_projection")
+    hourly = keep(forecast_jobs.demand_forecast_job(spark, data_dir), "hourly_forecast")
+    keep(forecasting.daily_forecast(hourly), "daily_station_forecast")
+    keep(forecasting.system_forecast(hourly), "system_forecast")
+    rows = [(name, path, spark.read.parquet(path).count()) for name, path in written]
+    return spark.createDataFrame(rows, "table string, path string, rows bigint")
