@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from voltspan.llm import simhash, token_files, warc
+from voltspan.llm import mixing, simhash, token_files, toxicity, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,3 +27,18 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mixture of the sources by weight takes."""
+    return mixing.words_taken(_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the labels is held out from learning."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.fit_toxicity(docs, _table(spark, data_dir, "labels"), ~held_out)
+    scores = toxicity.score_toxicity(docs, model)
+    flag = (F.col("score") >= toxicity.FLAG_AT).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", flag, "spans")
