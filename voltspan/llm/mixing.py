@@ -164,7 +164,8 @@ def mix(docs: DataFrame, plan: MixPlan = MixPlan()) -> tuple[DataFrame, DataFram
         .select("at", "doc_id", "rank", "offset", last.alias("last"), F.explode(F.sequence(F.floor(F.col("offset") / plan.block_words), F.floor((last - 1) / plan.block_words))).alias("block"))
         .select("at", "doc_id", "rank", "block", (F.greatest("offset", ends) - F.col("offset")).alias("start"), (F.least("last", ends + plan.block_words) - F.col("offset")).alias("stop"))
     )
-    pieces = covered.join(shard_blocks(sources, plan), ["rank", "block"]).drop("rank", "block")
+    # Both sides grow with the input; Spark can't estimate what the tasks deal and would broadcast it.
+    pieces = covered.join(shard_blocks(sources, plan).hint("merge"), ["rank", "block"]).drop("rank", "block")
     found = joined.select("doc_id", "size", "source_size", "target", F.when(F.col("size") > 0, F.col("at")).alias("at"))
     return found, pieces
 

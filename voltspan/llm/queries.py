@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltspan.llm import mixing, simhash, token_files, toxicity, warc
+from voltspan.llm import decontamination, mixing, secret_scan, simhash, token_files, toxicity, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +42,21 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = toxicity.score_toxicity(docs, model)
     flag = (F.col("score") >= toxicity.FLAG_AT).cast("int").alias("predicted")
     return scores.select("doc_id", held_out.alias("held_out"), "score", flag, "spans")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, give or take some edits."""
+    return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def _listed(spans: str) -> Column:
+    """Spans as ``kind:start:end``, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the known kinds, a digest of their places, and all spans."""
+    found = secret_scan.find_secrets(_table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    digest = F.sha2(_listed("known").cast("binary"), 256).alias("base_sha256")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), digest, _listed("spans").alias("spans"))

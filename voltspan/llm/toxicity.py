@@ -30,6 +30,7 @@ CHAINS = 4_000  # with and without toxic tokens each, at most
 MIN_EXCESS = 5.0  # times as frequent among toxic documents, after two standard errors
 EPOCHS = 80
 CACHED_WORDS = 500_000
+RARE_WORD = 8  # letters; such words tell documents apart
 FLAG_AT = 0.3
 WORD = re.compile(r"\S+")
 EDGES = ".,;:!?\"'()[]{}<>*_-|"
@@ -114,23 +115,30 @@ def _sampled_labels(labels: DataFrame, learn_from: Column, per_label: int) -> Da
 
 
 def toxic_words(sample: DataFrame) -> list[str]:
-    """Words far more frequent in toxic than in clean documents of the labelled sample (bounded, as the sample is)."""
+    """Words far more frequent in toxic than in clean documents of the labelled sample (bounded, as the sample is).
+
+    Documents that look alike, by a small sketch of their longer words, count once per
+    word: else what near copies of one toxic document share would pass for toxic.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, flags = [], []
+            words, flags, looks = [], [], []
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
                 own = set(map(word_key, text.split())) - {""}
+                look = sorted(zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in own if len(w) >= RARE_WORD)[:3]
                 words += own
                 flags += [toxic] * len(own)
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(flags, pa.int32())], ["word", "toxic"])
+                looks += [zlib.crc32(repr(look).encode())] * len(own)
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(flags, pa.int32()), pa.array(looks, pa.int64())], ["word", "toxic", "look"])
 
     docs = sample.groupBy("toxic").count().collect()
     n = {r["toxic"]: r["count"] for r in docs}
     if len(n) < 2:
         return []
+    each = sample.mapInArrow(count, "word string, toxic int, look long").distinct()
     toxic = F.sum("toxic")
-    counts = sample.mapInArrow(count, "word string, toxic int").groupBy("word").agg(toxic.alias("t"), (F.count(F.lit(1)) - toxic).alias("c"))
+    counts = each.groupBy("word").agg(toxic.alias("t"), (F.count(F.lit(1)) - toxic).alias("c"))
     excess = ((F.col("t") - 2 * F.sqrt("t")) / n[1]) / ((F.col("c") + 1) / n[0])
     return [r["word"] for r in counts.filter(excess >= MIN_EXCESS).select("word").collect()]
 
