@@ -24,15 +24,15 @@ from pyspark.sql import functions as F
 
 from voltspan.llm.columns import texts
 
-EDIT_SHARE = 0.1  # edits allowed, as a share of the item's length
+EDIT_SHARE = 0.08  # edits allowed, as a share of the item's length
 GRAM = 8
-GRAM_BITS = 22
+SPARE_BITS = 6  # of a table of byte strings, beyond those that number them
 SHORT_ITEM = 32  # bytes; shorter items must occur as they are
-LENGTH_STEP = 64  # items whose lengths round up to the same multiple share a window size
-STRIDE = 4  # bytes between windows; the walk makes up for the rest
+LENGTH_STEP = 32  # items whose lengths round up to the same multiple share a window size
+STRIDE = 6  # bytes between windows; the walk makes up for the rest
 WALKS = 4
-SAMPLED = 4
-WALK_AGREES = 0.6  # least share of equal places expected of walks at the largest distance
+SAMPLED = 4  # places; what they read makes a 32-bit key
+WALK_AGREES = 0.55  # least share of equal places expected of walks at the largest distance
 RECALL = 0.97
 CHUNK = 1 << 21
 ITEM_BYTES = 8 << 20  # of items sent to the tasks at once
@@ -72,11 +72,10 @@ class LeakFinder:
         clean = sorted({(i, normalized(t or "")) for i, t in items} - {(i, b"") for i, _ in items}, key=lambda x: (x[1], x[0] is None, x[0]))
         self.short = [(i, t) for i, t in clean if len(t) < SHORT_ITEM]
         self.items = [(i, t) for i, t in clean if len(t) >= SHORT_ITEM]
-        self.grams = np.zeros(1 << GRAM_BITS, dtype=bool)
         self.sizes: dict[int, list[int]] = {}
         for k, (_, t) in enumerate(self.items):
-            self.grams[self._hashed(t)] = True
             self.sizes.setdefault(-(-len(t) // LENGTH_STEP) * LENGTH_STEP, []).append(k)
+        self.grams = {size: self._grams([self.items[k][1] for k in of]) for size, of in self.sizes.items()}
         rng = np.random.default_rng(seed)
         # Samplings needed so that one agrees throughout with the target probability.
         self.samplings = math.ceil(math.log(1 - RECALL) / math.log(1 - WALK_AGREES**SAMPLED))
@@ -85,8 +84,18 @@ class LeakFinder:
         self.tables = {size: self._table(size, of, rng) for size, of in self.sizes.items()}
 
     def _hashed(self, data: bytes) -> np.ndarray:
-        grams = np.ndarray(max(0, len(data) - GRAM + 1), dtype="<u8", buffer=data, strides=(1,)) if len(data) >= GRAM else np.zeros(0, "<u8")
-        return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - GRAM_BITS)
+        """A hash of the byte string at each place, in its upper bits."""
+        if len(data) < GRAM:
+            return np.zeros(0, "<u8")
+        return np.ndarray(len(data) - GRAM + 1, dtype="<u8", buffer=data, strides=(1,)) * np.uint64(0x9E3779B97F4A7C15)
+
+    def _grams(self, items: list[bytes]) -> tuple[np.uint64, np.ndarray]:
+        """Which byte strings some items hold: a table, and how far to shift a hash to look it up."""
+        bits = max(16, sum(map(len, items)).bit_length() + SPARE_BITS)
+        table = np.zeros(1 << bits, dtype=bool)
+        for item in items:
+            table[self._hashed(item) >> np.uint64(64 - bits)] = True
+        return np.uint64(64 - bits), table
 
     def allowed(self, item: bytes) -> int:
         return int(self.edit_share * len(item))
@@ -111,14 +120,14 @@ class LeakFinder:
         # Walks stay within the shortest item of the size on average: two steps a character.
         each = -(-self.samplings // WALKS)
         places = [rng.integers(0, 2 * shortest - GRAM, size=each * SAMPLED) for _ in range(WALKS)]
-        found: dict[tuple[int, int, bytes], list[int]] = {}
+        found: dict[tuple[int, int], dict[int, list[int]]] = {}
         for k in of:
             text = np.frombuffer(self.items[k][1] + b"\x00" * (3 * size), dtype="u1")
             for w in range(WALKS):
                 read = self._walk(text, np.zeros(1, "i8"), size, w, places[w]).reshape(each, SAMPLED)
                 for r in range(each):
-                    found.setdefault((w, r, read[r].tobytes()), []).append(k)
-        return places, found
+                    found.setdefault((w, r), {}).setdefault(int.from_bytes(read[r].tobytes(), "little"), []).append(k)
+        return places, {at: (np.fromiter(keys, "<u4"), keys) for at, keys in found.items()}
 
     def find(self, given: list[str]) -> list[tuple[int, int, int, str]]:
         """``(place in given, item_id, edits, passage)`` for each text and item in it."""
@@ -137,29 +146,18 @@ class LeakFinder:
             pad = GAP * (3 * max(self.sizes) // GRAM + 1)
             whole = GAP.join(t for _, t in held) + pad
             firsts = np.cumsum([0] + [len(t) + GRAM for _, t in held])
-            hits = np.concatenate([[0], np.cumsum(self.grams[self._hashed(whole)], dtype="i4")])
-            least = min(self._needed(t) for _, t in self.items)
-            text = np.frombuffer(whole, dtype="u1")
-            # No window has enough shared strings unless one of the smallest size has its part of them.
-            small = min(self.sizes)
-            parts = min(-(-self._needed(t) // -(-(len(t) + self.allowed(t)) // small)) for _, t in self.items)
-            dense = np.flatnonzero(hits[small:] - hits[:-small] >= min(least, parts))
-            if len(dense):
-                self._search(held, whole, text, firsts, hits, dense, found)
+            self._search(held, whole, firsts, found)
         return [(n, i, edits, passage) for (n, i), (edits, passage) in found.items()]
 
-    def _search(self, held, whole: bytes, text: np.ndarray, firsts: np.ndarray, hits: np.ndarray, dense: np.ndarray, found: dict) -> None:
-        small = min(self.sizes)
+    def _search(self, held: list[tuple[int, bytes]], whole: bytes, firsts: np.ndarray, found: dict) -> None:
+        text, hashed = np.frombuffer(whole, dtype="u1"), self._hashed(whole)
+        every = np.arange(0, firsts[-1], STRIDE)
         for size, of in self.sizes.items():
-            width = size + int(self.edit_share * size)
-            near = np.zeros(len(hits) // STRIDE + 1, dtype=bool)
-            for back in range(0, width + STRIDE, small // 2):
-                near[np.maximum(dense - back, 0) // STRIDE] = True
-            spread = np.flatnonzero(np.convolve(near, np.ones(small // 2 // STRIDE + 1), "full")[: len(near)] > 0)
-            starts = spread * STRIDE
-            starts = starts[starts < firsts[-1]]
+            shift, grams = self.grams[size]
+            hits = np.concatenate([np.zeros(1, "i4"), np.cumsum(grams[hashed >> shift], dtype="i4")])
+            width = size + int(self.edit_share * size) + STRIDE
             enough = min(self._needed(self.items[k][1]) for k in of)
-            starts = starts[hits[np.minimum(starts + width, len(hits) - 1)] - hits[np.maximum(starts - STRIDE, 0)] >= enough]
+            starts = every[hits[every + width] - hits[every] >= enough]
             places, table = self.tables[size]
             met: dict[tuple[int, int], list[int]] = {}
             for at in range(0, len(starts), 1 << 14):
@@ -168,8 +166,10 @@ class LeakFinder:
                 for w in range(WALKS):
                     read = self._walk(text, some, size, w, places[w]).reshape(len(some), -1, SAMPLED)
                     for r in range(read.shape[1]):
-                        for i, key in enumerate(np.ascontiguousarray(read[:, r]).view(f"V{SAMPLED}").ravel().tolist()):
-                            for k in table.get((w, r, key), ()):
+                        keys = np.ascontiguousarray(read[:, r]).view("<u4").ravel()
+                        own, of_key = table[w, r]
+                        for i in np.flatnonzero(np.isin(keys, own)).tolist():
+                            for k in of_key[int(keys[i])]:
                                 met.setdefault((int(owner[i]), k), []).append(int(some[i]))
             for (n, k), windows in met.items():
                 self._verify(held[n][0], k, whole[firsts[n] : firsts[n + 1] - GRAM], sorted({s - int(firsts[n]) for s in windows}), found)
@@ -177,6 +177,9 @@ class LeakFinder:
     def _verify(self, n: int, k: int, text: bytes, windows: list[int], found: dict) -> None:
         """Record the item if the text around some window holds it within the allowed distance."""
         item_id, item = self.items[k]
+        if (at := text.find(item)) >= 0:
+            found[n, item_id] = 0, text[at : at + len(item)].decode("utf-8", "replace")
+            return
         allowed, done = self.allowed(item), -1
         for start in windows:
             if start <= done:

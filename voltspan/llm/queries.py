@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltspan.llm import decontamination, mixing, secret_scan, simhash, token_files, toxicity, warc
+from voltspan.llm import class_model, decontamination, mixing, repeats, secret_scan, simhash, token_files, toxicity, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +60,18 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     digest = F.sha2(_listed("known").cast("binary"), 256).alias("base_sha256")
     return found.select("doc_id", count("assign"), count("access"), count("hex"), digest, _listed("spans").alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-based language model and word frequency scores of every document; a seventh is held out from learning."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = class_model.score_documents(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes or more that occur elsewhere."""
+    found = repeats.repeated_passages(_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["stop"] - run["start"]).alias("n_removed")
+    return found.select("doc_id", "n_bytes", removed, F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
