@@ -75,6 +75,7 @@ class LeakFinder:
         self.sizes: dict[int, list[int]] = {}
         for k, (_, t) in enumerate(self.items):
             self.sizes.setdefault(-(-len(t) // LENGTH_STEP) * LENGTH_STEP, []).append(k)
+        self.own = [np.unique(self._hashed(t)) for _, t in self.items]
         self.grams = {size: self._grams([self.items[k][1] for k in of]) for size, of in self.sizes.items()}
         rng = np.random.default_rng(seed)
         # Samplings needed so that one agrees throughout with the target probability.
@@ -187,6 +188,8 @@ class LeakFinder:
             begin = max(0, start - allowed - STRIDE)
             done = start + len(item) // 2
             part = text[begin : done + len(item) + 2 * allowed + STRIDE]
+            if np.isin(self._hashed(part), self.own[k]).sum() < self._needed(item):
+                continue
             edits, end = closest_edit(item, part)
             if edits <= allowed and edits < found.get((n, item_id), (allowed + 1,))[0]:
                 found[n, item_id] = edits, part[max(0, end - len(item)) : end].decode("utf-8", "replace")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltspan.llm import class_model, decontamination, mixing, repeats, secret_scan, simhash, token_files, toxicity, warc
+from voltspan.llm import class_model, decontamination, mixing, repeats, secret_scan, simhash, token_files, toxicity, vector_search, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,3 +75,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeats.repeated_passages(_table(spark, data_dir, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["stop"] - run["start"]).alias("n_removed")
     return found.select("doc_id", "n_bytes", removed, F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    return vector_search.nearest_neighbours(_table(spark, data_dir, "embeddings"))

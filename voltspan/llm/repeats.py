@@ -24,7 +24,7 @@ from voltspan.llm.suffix_array import common_prefixes, suffix_array
 from voltspan.session import materialize
 
 LENGTH = 400
-REACH_SHARE = 0.64  # of a window's bytes among which its anchor is chosen
+REACH_SHARE = 0.8  # of a window's bytes among which its anchor is chosen
 GRAM = 8
 SHARD_BYTES = 4 << 20
 CROWD = 2000  # surroundings of one anchor beyond which its windows are compared by digest

@@ -23,16 +23,23 @@ def smaller_than_next(text: np.ndarray) -> np.ndarray:
 
 def _induce(text: np.ndarray, smaller: np.ndarray, first: np.ndarray) -> np.ndarray:
     """All suffixes in order, given the leftmost-smaller ones in order (``first``)."""
-    alphabet = int(text.max()) + 1
-    counts = np.bincount(text, minlength=alphabet)
+    first = first.astype("i4")
+    # Character and class together, as both are looked up for each suffix.
+    packed = (text * 2 + smaller).astype("u2")
 
-    def by_character(places: np.ndarray) -> list[tuple[int, np.ndarray]]:
-        own = text[places]
+    def by_character(places: np.ndarray, own: np.ndarray) -> list[tuple[int, np.ndarray]]:
         order = np.argsort(own, kind="stable")
         own, places = own[order], places[order]
         cuts = np.flatnonzero(np.diff(own)) + 1
         return list(zip(own[np.append(0, cuts)].tolist(), np.split(places, cuts))) if len(own) else []
 
+    def placed_before(batch: np.ndarray, wanted: bool) -> list[tuple[int, np.ndarray]]:
+        """By first character, those suffixes one place before the batch that are of the wanted class."""
+        before = batch[batch > 0] - np.int32(1)
+        own = packed[before]
+        fits = (own & 1) == wanted
+        return by_character(before[fits], own[fits] >> 1)
+
     def sweep(characters, starting: dict[int, list[np.ndarray]], seeds: dict[int, np.ndarray], wanted: bool) -> dict[int, np.ndarray]:
         """The larger (or smaller) suffixes of each first character, in the order met."""
         done = {}
@@ -43,21 +50,19 @@ def _induce(text: np.ndarray, smaller: np.ndarray, first: np.ndarray) -> np.ndar
                 batch = np.concatenate(waiting)
                 met.append(batch)
                 waiting = []
-                before = batch[batch > 0] - 1
-                for own, places in by_character(before[smaller[before] == wanted]):
+                for own, places in placed_before(batch, wanted):
                     (waiting if own == c else starting.setdefault(own, [])).append(places)
-            done[c] = np.concatenate(met) if met else np.zeros(0, "i8")
+            done[c] = np.concatenate(met) if met else np.zeros(0, "i4")
             seed = seeds.get(c)
             if seed is not None and len(seed):
-                before = seed[seed > 0] - 1
-                for own, places in by_character(before[smaller[before] == wanted]):
+                for own, places in placed_before(seed, wanted):
                     starting.setdefault(own, []).append(places)
         return done
 
-    used = np.flatnonzero(counts).tolist()
+    used = np.flatnonzero(np.bincount(text)).tolist()
     # The last suffix is larger than the end of the text, which comes before everything.
-    start = {int(text[-1]): [np.array([len(text) - 1])]}
-    larger = sweep(used, start, dict(by_character(first)), False)
+    start = {int(text[-1]): [np.array([len(text) - 1], dtype="i4")]}
+    larger = sweep(used, start, dict(by_character(first, text[first])), False)
     smaller_ones = sweep(used[::-1], {}, {c: p[::-1] for c, p in larger.items()}, True)
     return np.concatenate([part for c in used for part in (larger[c], smaller_ones[c][::-1])])
 
