@@ -24,14 +24,15 @@ from voltspan.llm.columns import texts
 from voltspan.session import materialize
 
 CHAIN_WORDS = 64  # words tagged together
-FEATURES = 1 << 16
+BEGINNINGS = (4, 5)  # letters; forms of a word share them
 LABELLED_DOCS = 8_000  # of each label, at most; the classifier is fitted on these
 CHAINS = 4_000  # with and without toxic tokens each, at most
-MIN_EXCESS = 5.0  # times as frequent among toxic documents, after two standard errors
+MIN_EXCESS = 15.0  # times as frequent among toxic documents, after two standard errors
 EPOCHS = 80
 CACHED_WORDS = 500_000
 RARE_WORD = 8  # letters; such words tell documents apart
 FLAG_AT = 0.3
+TAGGED_AT_ONCE = 256  # texts; bounds what their marginals need
 WORD = re.compile(r"\S+")
 EDGES = ".,;:!?\"'()[]{}<>*_-|"
 
@@ -41,15 +42,16 @@ def word_key(word: str) -> str:
     return word.strip(EDGES).lower()
 
 
-def feature(key: str) -> int:
-    return zlib.crc32(key.encode("utf-8", "surrogatepass")) % FEATURES
+def features(key: str) -> list[str]:
+    """What tells a word apart: itself and its beginnings."""
+    return [key, *[key[:n] + "*" for n in BEGINNINGS if len(key) >= n]]
 
 
 @dataclass
 class ChainField:
-    """Two states, clean and toxic. ``word`` and ``bias`` favour toxic; ``step[i, j]`` is the score of state j after i."""
+    """Two states, clean and toxic. ``weights`` and ``bias`` favour toxic; ``step[i, j]`` is the score of state j after i."""
 
-    word: np.ndarray
+    weights: dict[str, float]
     bias: float
     step: np.ndarray
 
@@ -78,24 +80,35 @@ class ChainField:
         return (toxic, counts) if pairs else toxic
 
 
-def fit_field(features: np.ndarray, toxic: np.ndarray, real: np.ndarray, epochs: int = EPOCHS, rate: float = 0.2, penalty: float = 1e-3) -> ChainField:
-    """Maximise the penalised likelihood of labelled chains by gradient steps (Adam)."""
-    model = ChainField(np.zeros(FEATURES), -3.0, np.zeros((2, 2)))
-    if not len(features):
-        return ChainField(np.zeros(FEATURES), -30.0, np.zeros((2, 2)))
-    n, here = real.sum(), features[real]
-    pair = real[:, 1:]
+def fit_field(chains: list[tuple[list[str], list[bool]]], epochs: int = EPOCHS, rate: float = 0.2, penalty: float = 1e-3) -> ChainField:
+    """Maximise the penalised likelihood of chains of words and their tags by gradient steps (Adam)."""
+    model = ChainField({}, -30.0, np.zeros((2, 2)))
+    if not chains:
+        return model
+    number: dict[str, int] = {}
+    shape = (len(chains), CHAIN_WORDS)
+    own = np.full((*shape, 1 + len(BEGINNINGS)), -1)
+    toxic, real = np.zeros(shape, dtype=bool), np.zeros(shape, dtype=bool)
+    for i, (words, tags) in enumerate(chains):
+        toxic[i, : len(tags)], real[i, : len(tags)] = tags, True
+        for t, word in enumerate(words):
+            for j, name in enumerate(features(word)):
+                own[i, t, j] = number.setdefault(name, len(number))
+    n, size, pair = real.sum(), len(number), real[:, 1:]
     seen = np.array([[(pair & (toxic[:, :-1] == i) & (toxic[:, 1:] == j)).sum() for j in (0, 1)] for i in (0, 1)], dtype=float)
-    params = np.concatenate([model.word, [model.bias], model.step.ravel()])
+    params = np.concatenate([np.zeros(size + 1), [-3.0], np.zeros(4)])  # one weight more, for features a word lacks
     mean, spread = np.zeros_like(params), np.zeros_like(params)
     for epoch in range(1, epochs + 1):
-        p, counts = model.marginals(model.word[features] + model.bias, real, pairs=True)
-        wrong = (p - toxic)[real]
-        grad = np.concatenate([np.bincount(here, wrong, FEATURES), [wrong.sum()], (counts - seen).ravel()]) / n + penalty * params / n
+        model = ChainField({}, float(params[size + 1]), params[size + 2 :].reshape(2, 2))
+        p, counts = model.marginals(np.append(params[:size], 0.0)[own].sum(axis=2) + model.bias, real, pairs=True)
+        wrong = np.where(real, p - toxic, 0.0)
+        by_feature = np.bincount(np.where(own < 0, size, own).ravel(), np.repeat(wrong.ravel(), own.shape[2]), size + 1)
+        grad = np.concatenate([by_feature, [wrong.sum()], (counts - seen).ravel()]) / n + penalty * params / n
+        grad[size] = 0.0
         mean, spread = 0.9 * mean + 0.1 * grad, 0.99 * spread + 0.01 * grad**2
         params = params - rate * (mean / (1 - 0.9**epoch)) / (np.sqrt(spread / (1 - 0.99**epoch)) + 1e-9)
-        model = ChainField(params[:FEATURES], float(params[FEATURES]), params[FEATURES + 1 :].reshape(2, 2))
-    return model
+    weights = {name: float(params[i]) for name, i in number.items()}
+    return ChainField(weights, float(params[size + 1]), params[size + 2 :].reshape(2, 2))
 
 
 def chains_of(lengths: np.ndarray) -> tuple[np.ndarray, int]:
@@ -115,7 +128,7 @@ def _sampled_labels(labels: DataFrame, learn_from: Column, per_label: int) -> Da
 
 
 def toxic_words(sample: DataFrame) -> list[str]:
-    """Words far more frequent in toxic than in clean documents of the labelled sample (bounded, as the sample is).
+    """Words and beginnings far more frequent in toxic than in clean documents of the labelled sample (bounded, as the sample is).
 
     Documents that look alike, by a small sketch of their longer words, count once per
     word: else what near copies of one toxic document share would pass for toxic.
@@ -127,6 +140,7 @@ def toxic_words(sample: DataFrame) -> list[str]:
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
                 own = set(map(word_key, text.split())) - {""}
                 look = sorted(zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in own if len(w) >= RARE_WORD)[:3]
+                own = {name for w in own for name in features(w)}
                 words += own
                 flags += [toxic] * len(own)
                 looks += [zlib.crc32(repr(look).encode())] * len(own)
@@ -162,21 +176,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None =
                 words = [word_key(w) for w in text.split()]
                 for at in range(0, len(words), CHAIN_WORDS):
                     part = words[at : at + CHAIN_WORDS]
-                    tags = [bool(toxic) and w in known for w in part]
-                    rows.append(([feature(w) for w in part], tags, any(tags), zlib.crc32(" ".join(part).encode())))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, kinds)], ["features", "tags", "tagged", "draw"])
+                    tags = [bool(toxic) and not known.isdisjoint(features(w)) for w in part]
+                    rows.append((part, tags, any(tags), zlib.crc32(" ".join(part).encode())))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, kinds)], ["words", "tags", "tagged", "draw"])
 
-    kinds = [pa.list_(pa.int32()), pa.list_(pa.bool_()), pa.bool_(), pa.int64()]
-    found = sample.mapInArrow(passages, "features array<int>, tags array<boolean>, tagged boolean, draw long")
+    kinds = [pa.list_(pa.string()), pa.list_(pa.bool_()), pa.bool_(), pa.int64()]
+    found = sample.mapInArrow(passages, "words array<string>, tags array<boolean>, tagged boolean, draw long")
     rows = [r for tagged in (True, False) for r in found.filter(F.col("tagged") == tagged).orderBy("draw").limit(CHAINS).collect()]
-    if not known:
-        rows = []
-    features = np.zeros((len(rows), CHAIN_WORDS), dtype="i4")
-    toxic, real = np.zeros(features.shape, dtype=bool), np.zeros(features.shape, dtype=bool)
-    for i, r in enumerate(rows):
-        k = len(r["features"])
-        features[i, :k], toxic[i, :k], real[i, :k] = r["features"], r["tags"], True
-    return fit_field(features, toxic, real)
+    return fit_field([(r["words"], r["tags"]) for r in rows] if known else [])
 
 
 class WordScores(dict):
@@ -188,7 +195,7 @@ class WordScores(dict):
     def __missing__(self, word: str) -> float:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        score = self[word] = float(self.model.word[feature(word_key(word))]) + self.model.bias
+        score = self[word] = self.model.bias + sum(self.model.weights.get(name, 0.0) for name in features(word_key(word)))
         return score
 
 
@@ -214,8 +221,8 @@ def score_toxicity(docs: DataFrame, model: ChainField) -> DataFrame:
         scores = WordScores(model)
         span = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
         for whole in batches:
-            for at in range(0, whole.num_rows, 256):  # bounds what the marginals need
-                batch = whole.slice(at, 256)
+            for at in range(0, whole.num_rows, TAGGED_AT_ONCE):
+                batch = whole.slice(at, TAGGED_AT_ONCE)
                 given = batch.column("text").to_pylist()
                 best, spans = [], []
                 for text, p in zip(given, tag([t.split() for t in given], scores)):
@@ -238,7 +245,10 @@ def drop_toxic(docs: DataFrame, model: ChainField, flag_at: float = FLAG_AT) ->
     """The documents whose score is below ``flag_at``, as they are."""
 
     def keep(text: pd.Series) -> pd.Series:
-        p = tag([t.split() for t in text.fillna("")], WordScores(model))
-        return pd.Series([not len(x) or x.max() < flag_at for x in p], dtype="bool")
+        scores, kept = WordScores(model), []
+        for at in range(0, len(text), TAGGED_AT_ONCE):
+            p = tag([(t or "").split() for t in text.iloc[at : at + TAGGED_AT_ONCE]], scores)
+            kept += [not len(x) or x.max() < flag_at for x in p]
+        return pd.Series(kept, dtype="bool")
 
     return docs.filter(F.pandas_udf(keep, "boolean")(F.col("text").cast("string")))
