@@ -139,7 +139,8 @@ def toxic_words(sample: DataFrame) -> list[str]:
             words, flags, looks = [], [], []
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
                 own = set(map(word_key, text.split())) - {""}
-                look = sorted(zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in own if len(w) >= RARE_WORD)[:3]
+                telling = [w for w in own if len(w) >= RARE_WORD] or own
+                look = sorted(zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in telling)[:3]
                 own = {name for w in own for name in features(w)}
                 words += own
                 flags += [toxic] * len(own)

@@ -183,9 +183,9 @@ def nearest_neighbours(vectors: DataFrame, query_every: int = 50, k: int = 5, pl
     short = queries.join(enough, F.col("id") == F.col("query"), "left_anti")
     if not short.isEmpty():
         blocks = max(1, -(-total // SHARD_ROWS))
-        block = lambda n: [F.lit(0).alias("table"), F.lit(0).alias("bucket"), n.cast("int").alias("part")]
+        block = lambda n: [F.lit(0).alias("table"), F.lit(0).alias("bucket"), n.alias("part")]
         everywhere = short.select("id", "vector", *block(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-        rest = _rank_shards(_sharded(kept.select("id", "vector", *block(F.pmod(F.xxhash64("id"), F.lit(blocks)))), blocks), _sharded(everywhere, blocks), size, k)
+        rest = _rank_shards(_sharded(kept.select("id", "vector", *block(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))), blocks), _sharded(everywhere, blocks), size, k)
         found = found.unionByName(rest).groupBy("query", "found").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "found")
     ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
