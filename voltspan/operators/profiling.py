@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltspan.functions.parsing import plain_number
+from voltspan.operators.validation import exact_quantiles
 from voltspan.sources.raw_sessions import MEASURE_COLUMNS, SERIES_KEYS, SESSION_COLUMNS
 
 DAY_NAMES = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]  # English weekday abbreviations, Monday first
@@ -187,12 +188,11 @@ def target_histograms(panel: DataFrame, energy_bins: int = 40, cap_quantile: flo
     )
     positive = panel.filter(F.col("total_energy_kwh") > 0).select(F.col("total_energy_kwh").alias("e"))
     value_counts = positive.groupBy("e").agg(F.count(F.lit(1)).alias("n"))
-    bounds = value_counts.agg(
-        F.min("e").alias("lo"), F.percentile(F.col("e"), F.lit(cap_quantile), F.col("n")).alias("cap")
-    )
+    cap = exact_quantiles(positive, ["e"], cap_quantile).select("value").scalar()
+    bounds = positive.agg(F.min("e").alias("lo")).select("lo", cap.alias("cap"))
     width = (F.col("cap") - F.col("lo")) / energy_bins
     capped = F.least(F.col("e"), F.col("cap"))
-    raw_bin = F.when(width > 0, F.floor((capped - F.col("lo")) / width) + 1).otherwise(F.lit(1))
+    raw_bin = F.when(width > 0, F.floor((capped - F.col("lo")) / width) + 1).otherwise(F.lit(energy_bins))
     binned = (
         value_counts.join(F.broadcast(bounds), how="cross")
         .select(F.least(raw_bin, F.lit(energy_bins)).cast("int").alias("bin"), "n")

@@ -14,7 +14,7 @@ from voltspan.operators.models import INFREQUENT, FittedModel
 from voltspan.plans import features as feature_jobs
 from voltspan.plans import sessions
 from voltspan.plans.backtest import audited_numeric
-from voltspan.plans.modeling import compare_models
+from voltspan.plans.modeling import compare_models, with_demand
 from voltspan.session import new_work_dir
 from voltspan.sources import raw_sessions
 from voltspan.sources.raw_sessions import SERIES_KEYS
@@ -147,16 +147,13 @@ def extended_analysis_run(spark: SparkSession, data_dir: str, output_dir: str |
     keep(evaluation.system_actual_vs_predicted(evaluation.prediction_errors(demand_preds)), "demand_system_actual_vs_predicted")
     winner = demand_models[demand_winner]
 
-    def with_demand(df: DataFrame) -> DataFrame:
-        raw = winner.raw(df).select(*SERIES_KEYS, "hour_ts", F.greatest(F.lit(0.0), F.col("raw_prediction")).alias("predicted_demand"))
-        return df.join(raw, [*SERIES_KEYS, "hour_ts"])
-
+    stacked_train, stacked_test = with_demand(winner, train), with_demand(winner, test)
     energy_inputs = [c for c in kept if "energy" in c] + ["predicted_demand"]
     energy_table, energy_models, energy_winner = compare_models(
-        with_demand(train), with_demand(test), energy_inputs, "total_energy_kwh", folds_cap=5
+        stacked_train, stacked_test, energy_inputs, "total_energy_kwh", folds_cap=5
     )
     energy_table = keep(energy_table, "energy_model_comparison")
-    energy_preds = energy_models[energy_winner].predict(with_demand(test))
+    energy_preds = energy_models[energy_winner].predict(stacked_test)
     keep(evaluation.prediction_errors(energy_preds, "total_energy_kwh"), "energy_test_predictions")
     metrics = _comparison_metrics(demand_table, "demand").unionByName(_comparison_metrics(energy_table, "energy"))
     keep(evaluation.leaderboard(metrics), "model_leaderboard")
