@@ -83,3 +83,15 @@ def test_calendar_encodings(spark):
     assert (row.hour, row.day_of_week, row.month, row.quarter, row.season) == (18, 5, 1, 1, 1)
     assert (row.is_weekend, row.is_peak_hour) == (1, 1)
     assert row.hour_sin == pytest.approx(math.sin(2 * math.pi * 18 / 24))
+
+
+def test_warm_up_rows_are_dropped(spark):
+    from voltspan.operators.features import drop_warmup, series_lag_columns, with_window_helpers, CORE
+
+    def kept(hours):
+        panel = series_panel(spark, [1] * hours)
+        lags = {c: v for c, v in series_lag_columns(CORE).items() if c in ("lag_24h_sessions", "lag_168h_sessions")}
+        return drop_warmup(with_window_helpers(panel).withColumns(lags), panel).count()
+
+    assert kept(170) == 2
+    assert kept(168) == 144
