@@ -95,3 +95,23 @@ def test_warm_up_rows_are_dropped(spark):
 
     assert kept(170) == 2
     assert kept(168) == 144
+
+
+def test_lag_audit_finds_a_shifted_feature(spark):
+    from voltspan.plans.features import lag_alignment
+
+    panel = series_panel(spark, [2, 0, 4, 1, 3])
+    audit = lambda rows_back: lag_alignment(panel.withColumn("lag_2h_sessions", F.lag("session_count", rows_back).over(fx.series_window()).cast("double")), 2).first()
+    assert (audit(2).checked_rows, audit(2).status) == (3, "ok")
+    assert (audit(1).status, audit(1).max_abs_value_difference) == ("check_failed", 4.0)
+    assert audit(9).status == "no_non_null_lag_rows"
+
+
+def test_unusable_panels_stop_the_job(spark):
+    from voltspan.plans.sessions import check_panel
+
+    panel = series_panel(spark, [2, 0])
+    check_panel(panel)
+    for unusable in (panel.filter("false"), panel.union(panel)):
+        with pytest.raises(ValueError):
+            check_panel(unusable)

@@ -63,7 +63,7 @@ def charging_forecast_run(spark: SparkSession, data_dir: str, output_dir: str |
     cleaning_report = sessions.run_session_cleaning(spark, data_dir, out)
     if not cleaning_report["clean_rows"]:
         raise ValueError("no clean sessions")
-    panel = sessions.panel_table(spark, data_dir)
+    panel = sessions.station_hour_panel(spark, data_dir)
     write_table(panel, f"{out}/station_hour_panel")
     summary = profiling.panel_summary(panel).first()
     if not summary["rows"]:
@@ -129,7 +129,7 @@ def extended_analysis_run(spark: SparkSession, data_dir: str, output_dir: str |
 
     sessions.run_session_cleaning(spark, data_dir, out)
     written += [("clean_sessions", f"{out}/clean_sessions"), ("rejected_sessions", f"{out}/rejected_sessions")]
-    panel = keep(sessions.panel_table(spark, data_dir), "station_hour_panel")
+    panel = keep(sessions.station_hour_panel(spark, data_dir), "station_hour_panel")
     profiling.assert_unique_panel(panel)
     table = keep(feature_jobs.extended_feature_rows(spark, data_dir), "feature_table_extended")
     train, test = validation.train_test(table)

@@ -27,14 +27,22 @@ def clean_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning_result(spark, data_dir).clean
 
 
-def station_hour_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dense station-hour demand panel built from the clean sessions."""
-    return intervals.panel_from_sessions(clean_sessions(spark, data_dir))
+def derived(spark: SparkSession, data_dir: str, name: str, build, check=None) -> DataFrame:
+    """A table made from the session export, written once for all jobs that read it."""
+    return stored(spark, name, table_path(data_dir, RAW_TABLE), build, check)
+
+
+def check_panel(panel: DataFrame) -> None:
+    """Stop the job if the panel has no rows or more than one for a station, location and hour."""
+    if panel.isEmpty():
+        raise ValueError("no clean sessions: the station-hour panel is empty")
+    profiling.assert_unique_panel(panel)
 
 
-def panel_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel written once per session, for jobs that read it several times."""
-    return stored(spark, ("panel", data_dir), lambda: station_hour_panel(spark, data_dir))
+def station_hour_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense station-hour demand panel built from the clean sessions, written and checked once for all jobs."""
+    build = lambda: intervals.panel_from_sessions(clean_sessions(spark, data_dir))
+    return derived(spark, data_dir, "station_hour_panel", build, check_panel)
 
 
 def header_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,15 +149,10 @@ def run_session_cleaning(spark: SparkSession, data_dir: str, output_dir: str) ->
 
 
 def run_panel_build(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Write the station-hour panel; an empty panel or a duplicate key fails the job."""
-    panel = station_hour_panel(spark, data_dir)
+    """Write the station-hour panel to a folder; an empty panel or a duplicate key fails the job."""
     path = f"{output_dir.rstrip('/')}/station_hour_panel"
-    write_table(panel, path)
-    written = spark.read.parquet(path)
-    if written.isEmpty():
-        raise ValueError("no clean sessions: the station-hour panel is empty")
-    profiling.assert_unique_panel(written)
-    return written
+    write_table(station_hour_panel(spark, data_dir), path)
+    return spark.read.parquet(path)
 
 
 # Names under which the clean session table may have been written.

@@ -75,17 +75,24 @@ def materialize(df, purpose: str):
 _STORED: dict[tuple, str] = {}
 
 
-def stored(spark: SparkSession, key: tuple, build):
-    """A derived table written once per session and key, then reused by later jobs."""
-    full_key = (spark.sparkContext.applicationId, *key)
-    path = _STORED.get(full_key)
-    if path is not None:
-        try:
-            return spark.read.parquet(path)
-        except Exception:
-            _STORED.pop(full_key, None)
-    df = build()
-    path = new_work_dir(spark, "-".join(str(k) for k in key if isinstance(k, str))[-60:].replace("/", "_"))
-    df.write.mode("error").parquet(path)
-    _STORED[full_key] = path
-    return spark.read.parquet(path)
+def source_version(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Modification time, bytes and number of files of a table; they change when the table does."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    content = store.getContentSummary(place)
+    return store.getFileStatus(place).getModificationTime(), content.getLength(), content.getFileCount()
+
+
+def stored(spark: SparkSession, name: str, source: str, build, check=None):
+    """A table derived from the one at ``source``, written once per session and version of it, then reused.
+
+    ``check`` gets the written table and raises if no job may use it.
+    """
+    key = (spark.sparkContext.applicationId, name, source, *source_version(spark, source))
+    if key not in _STORED:
+        path = new_work_dir(spark, name)
+        build().write.mode("error").parquet(path)
+        if check is not None:
+            check(spark.read.parquet(path))
+        _STORED[key] = path
+    return spark.read.parquet(_STORED[key])
