@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltspan.session import materialize
+
+ROW = "_row"
+
 
 def texts(docs: DataFrame, *more: str) -> DataFrame:
     """``doc_id`` (long), ``text`` (null read as empty) and the named further columns; the rest is dropped.
@@ -14,3 +18,8 @@ def texts(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *more
     )
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, stored, with a number of its own for every row in ``ROW``: a ``doc_id`` can be missing or repeated."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")

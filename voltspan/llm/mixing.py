@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltspan.llm.columns import texts
+from voltspan.llm.columns import ROW, numbered, texts
 from voltspan.llm.ordering import running_total
 from voltspan.session import materialize
 
@@ -142,15 +142,20 @@ def shard_blocks(sources: DataFrame, plan: MixPlan) -> DataFrame:
 def mix(docs: DataFrame, plan: MixPlan = MixPlan()) -> tuple[DataFrame, DataFrame]:
     """The documents' sizes and targets, and the pieces of them that the mixture takes.
 
-    The first table has ``doc_id``, ``size`` (words), ``source_size``, ``target`` and ``at``, a
-    number of its own for each document that has words. The second has ``at``, ``doc_id``,
+    The first table has ``doc_id``, ``size`` (words), ``source_size``, ``target``, ``at``, a
+    number of its own for each document that has words, and ``ROW``, taken from ``docs`` if
+    they have it. The second has ``at``, ``doc_id``,
     ``shard``, ``place``, ``pass`` and the piece's words from ``start`` to ``stop`` (exclusive).
     The same documents and plan give the same mixture. A null text has no words and is never
     taken; a null source is one source, the last.
     """
-    sized = texts(docs, F.col("source").cast("string").alias("source"))
-    sized = materialize(sized.select("doc_id", "source", F.regexp_count("text", F.lit(WORD)).cast("long").alias("size")), "sizes")
-    lined = running_total(sized, "size", [*_source_order(), F.xxhash64("doc_id"), F.col("doc_id"), F.col("size")], "at")
+    row = F.col(ROW) if ROW in docs.columns else F.monotonically_increasing_id()
+    sized = texts(docs, F.col("source").cast("string").alias("source"), row.alias(ROW))
+    size = F.regexp_count("text", F.lit(WORD)).cast("long").alias("size")
+    sized = materialize(sized.select("doc_id", "source", ROW, size, F.xxhash64("text").alias("digest")), "sizes")
+    # The digest orders texts that share an id; the row number deals out the copies, which are all alike.
+    order = [*_source_order(), F.xxhash64("doc_id"), *map(F.col, ("doc_id", "size", "digest", ROW))]
+    lined = running_total(sized, "size", order, "at").drop("digest")
     sources = lined.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("at").alias("source_at"))
     sources = source_targets(sources, plan)
     sources = materialize(sources.withColumn("blocks", F.ceil(F.col("source_size") / plan.block_words).cast("long")), "source-targets")
@@ -166,7 +171,7 @@ def mix(docs: DataFrame, plan: MixPlan = MixPlan()) -> tuple[DataFrame, DataFram
     )
     # Both sides grow with the input; Spark can't estimate what the tasks deal and would broadcast it.
     pieces = covered.join(shard_blocks(sources, plan).hint("merge"), ["rank", "block"]).drop("rank", "block")
-    found = joined.select("doc_id", "size", "source_size", "target", F.when(F.col("size") > 0, F.col("at")).alias("at"))
+    found = joined.select(ROW, "doc_id", "size", "source_size", "target", F.when(F.col("size") > 0, F.col("at")).alias("at"))
     return found, pieces
 
 
@@ -181,8 +186,8 @@ def mixed_documents(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
     """The mixture as documents, with the columns of ``docs``: a row for every pass that takes some of a document.
 
     A document taken whole keeps its text as it is; otherwise the pieces follow each other on
-    lines of their own. ``n_chars``, if there, is counted anew. ``doc_id`` should be unique:
-    each row that shares one gets what was taken of all of them.
+    lines of their own. ``n_chars``, if there, is counted anew. Each row is a document, also
+    where ``doc_id`` is null or repeated.
     """
 
     def cut(text: pd.Series, size: pd.Series, pieces: pd.Series) -> pd.Series:
@@ -200,11 +205,12 @@ def mixed_documents(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
             out.append(whole)
         return pd.Series(out, dtype="object")
 
-    found, pieces = mix(docs, plan)
+    rows = numbered(docs)
+    found, pieces = mix(rows, plan)
     spans = pieces.groupBy("at", "pass").agg(F.collect_list(F.struct("start", "stop")).alias("_pieces"))
-    spans = found.join(spans, "at").select("doc_id", F.col("size").alias("_size"), "_pieces")
+    spans = found.join(spans, "at").select(ROW, F.col("size").alias("_size"), "_pieces")
     cut_text = F.pandas_udf(cut, "string")
-    mixed = docs.join(spans, "doc_id").withColumn("text", cut_text("text", "_size", "_pieces"))
+    mixed = rows.join(spans, ROW).withColumn("text", cut_text("text", "_size", "_pieces"))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return mixed.select(docs.columns)
