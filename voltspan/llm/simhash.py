@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltspan.llm.columns import texts
+from voltspan.llm.columns import ROW, numbered, texts
 from voltspan.llm.components import connected_components
 from voltspan.session import materialize
 
@@ -54,15 +54,16 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * counts > n, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a signed long) of every document."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, *more: str) -> DataFrame:
+    """``doc_id``, further columns of longs, and ``bits`` (the fingerprint as a signed long) of every document."""
+    kept = ["doc_id", *more]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column("text")], dtype="<u8")
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view("<i8"))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(found.view("<i8"))], [*kept, "bits"])
 
-    return texts(docs).mapInArrow(compute, "doc_id long, bits long")
+    return texts(docs, *more).mapInArrow(compute, ", ".join(f"{name} long" for name in [*kept, "bits"]))
 
 
 def _chain_keys(max_bits: int, segments: int) -> list[Column]:
@@ -143,6 +144,15 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_DIFFERENT_BITS, s
     return links.unionByName(_crowded_links(crowded, max_bits))
 
 
+def _with_components(found: DataFrame, max_bits: int) -> DataFrame:
+    """Stored fingerprints with their component: its ``root``, a fingerprint, and ``component_id``, its smallest ``doc_id``."""
+    distinct = materialize(found.groupBy("bits").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
+    roots = connected_components(fingerprint_links(distinct.select("bits"), max_bits))
+    rooted = distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left").withColumn("root", F.coalesce("root", "bits"))
+    named = rooted.join(rooted.groupBy("root").agg(F.min("first_doc").alias("component_id")), "root").select("bits", "root", "component_id")
+    return found.join(named, "bits")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_DIFFERENT_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every document.
 
@@ -151,15 +161,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     null text is empty; documents without words link to each other like any others. A row
     without ``doc_id`` gets a component, but never names one unless no member has an id.
     """
-    found = materialize(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = materialize(found.groupBy("bits").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
-    roots = connected_components(fingerprint_links(distinct.select("bits"), max_bits))
-    rooted = distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left").withColumn("root", F.coalesce("root", "bits"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("first_doc").alias("component_id")), "root").select("bits", "component_id")
-    return found.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    found = _with_components(materialize(fingerprints(docs, shingle_words), "fingerprints"), max_bits)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_DIFFERENT_BITS) -> DataFrame:
-    """The documents but for those that a near-duplicate with a smaller ``doc_id`` stands for. Columns stay."""
-    copies = near_duplicates(docs, shingle_words, max_bits).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-duplicates: that with the smallest ``doc_id``, the first stored of those that share it.
+
+    Rows without an id stand for a group only if no member has one. Columns stay.
+    """
+    rows = numbered(docs)
+    found = _with_components(materialize(fingerprints(rows, shingle_words, ROW), "fingerprints"), max_bits)
+    kept = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root").agg(F.min(ROW).alias(ROW))
+    return rows.join(kept.select(ROW), ROW, "left_semi").select(docs.columns)
