@@ -1,11 +1,13 @@
 """Secrets in texts: known forms by pattern, unknown ones by how random they look.
 
-Long tokens are read in the smallest encoding that fits them and go through three tests
-of randomness: chi-squared uniformity over the alphabet, the number of runs above and
-below its middle, and the correlation of neighbouring characters. As a yardstick, an
-equally long stretch of ordinary text from the same document takes the same tests. For
-each encoding and length, a token is reported if its results are good enough that
-ordinary text makes up no more than a set share of what passes.
+Every token is read in the smallest encoding that fits it, and weighed: how many times
+likelier are its characters as random ones of that encoding than as ordinary text? Ordinary
+text is what follows what in all the documents, with a share of arbitrary characters for
+names, codes and numbers. It exceeds a ratio of r with a probability of 1 / r at most,
+whatever the length and encoding; that is the token's p-value, and the false-discovery rate
+over all tokens is held by the Benjamini-Hochberg rule. Three tests of randomness then keep
+out what is merely unusual: chi-squared uniformity over the alphabet, the number of runs
+above and below its middle, and the correlation of neighbouring characters.
 """
 
 from __future__ import annotations
@@ -41,10 +43,17 @@ ALPHABETS = {
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_",
 }
 ENCODINGS = list(ALPHABETS)
-LEVELS = 40  # of the worst p-value, four to a power of ten
-BAND = 8  # characters
-BANDS = 32
 FALSE_SHARE = 0.01
+ARBITRARY = 0.1  # share of the characters of ordinary text that follow no habit
+HABIT_FROM = 1000  # times that a character must occur before what follows it outweighs what is frequent anywhere
+NOT_RANDOM = 1e-4  # p-value of the worst test of randomness below which a token is not random
+MOST_BITS = 1000  # ratios beyond 2 to this power count as this
+CHUNK_CHARS = 1 << 20
+
+IN_TOKEN = np.array([bool(re.match(r"[A-Za-z0-9+/_=-]", chr(c))) for c in range(128)])
+#: For each character, a bit for every alphabet that holds it; padding is in all.
+HELD_BY = np.array([sum((chr(c) in a or chr(c) == "=") << i for i, a in enumerate(ALPHABETS.values())) for c in range(128)], dtype="u1")
+SMALLEST = np.array([(h & -h).bit_length() - 1 if h else len(ALPHABETS) - 1 for h in range(1 << len(ALPHABETS))])
 
 
 def known_secrets(text: str) -> list[tuple[int, str, int]]:
@@ -60,12 +69,6 @@ def known_secrets(text: str) -> list[tuple[int, str, int]]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[1])))
 
 
-def encoding_of(token: str) -> int:
-    """The number of the smallest alphabet that holds the token, padding aside."""
-    own = set(token.rstrip("="))
-    return next((i for i, a in enumerate(ALPHABETS.values()) if own <= set(a)), len(ALPHABETS) - 1)
-
-
 def _codes(encoding: int) -> np.ndarray:
     """Place of each byte in the alphabet; others are spread by their code, so that ordinary text can be read in any."""
     alphabet = list(ALPHABETS.values())[encoding]
@@ -109,67 +112,99 @@ def randomness(tokens: list[str], encodings: list[int]) -> np.ndarray:
     return np.where((above == 0) | (below == 0) | (variance == 0), 0.0, worst)
 
 
-def ordinary_text(text: str, start: int, end: int, length: int) -> str:
-    """Letters and digits of the words around a token, as many as it has; shorter if the text is."""
-    around = text[max(0, start - 3 * length) : start] + " " + text[end : end + 3 * length]
-    return "".join(c for c in LONG.sub(" ", around) if c.isascii() and c.isalnum())[:length]
+def _chunks(given: list[str]) -> Iterator[tuple[int, list[str], np.ndarray]]:
+    """Texts some at a time, with the number of the first and their characters, each text between line feeds; 127 is any beyond ASCII."""
+    first = 0
+    while first < len(given):
+        last, size = first, 0
+        while last < len(given) and (last == first or size + len(given[last]) <= CHUNK_CHARS):
+            size += len(given[last])
+            last += 1
+        some = given[first:last]
+        joined = "\n" + "\n".join(some) + "\n"
+        yield first, some, np.minimum(np.frombuffer(joined.encode("latin-1", "replace"), "u1"), 127)
+        first = last
 
 
-def scan(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``known`` spans and ``tokens`` of each document.
+def random_gains(docs: DataFrame) -> np.ndarray:
+    """For each encoding and pair of characters: log2 of how much likelier the second is as a random character than in ordinary text."""
 
-    A token has ``start``, ``end``, ``encoding``, length ``band`` and ``level``: how bad the worst
-    test is (0 best); ``plain`` is the level of ordinary text of the same length beside it,
-    null if there is too little.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << 14, "i8")
+        for batch in batches:
+            for _, _, raw in _chunks(batch.column("text").to_pylist()):
+                total += np.bincount(raw[:-1].astype("i8") << 7 | raw[1:], minlength=1 << 14)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["pair", "n"])
+
+    counted = texts(docs).select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(1 << 14)
+    pairs[counted["pair"].to_numpy()] = counted["n"].to_numpy()
+    pairs = pairs.reshape(128, 128)
+    anywhere = (pairs.sum(axis=0) + 1) / (pairs.sum() + 128)
+    habit = (pairs + HABIT_FROM * anywhere) / (pairs.sum(axis=1, keepdims=True) + HABIT_FROM)
+    sizes = np.array([len(a) for a in ALPHABETS.values()])[:, None]
+    return -np.log2((1 - ARBITRARY) * habit.reshape(1, -1) * sizes + ARBITRARY)
+
+
+def weigh_tokens(raw: np.ndarray, gains: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end, encoding and log2 likelihood ratio (random to ordinary) of every token among characters from ``_chunks``."""
+    inside = IN_TOKEN[raw]
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    if not len(edges):
+        return edges, edges, edges, np.zeros(0)
+    starts, ends = edges[::2], edges[1::2]
+    lengths = ends - starts
+    encodings = SMALLEST[np.bitwise_and.reduceat(HELD_BY[raw], edges)[::2]]
+    at = np.flatnonzero(inside)
+    each = gains[np.repeat(encodings, lengths), raw[at - 1].astype("i4") << 7 | raw[at]]
+    # Random tokens may come in any encoding, so each has its share of the likelihood.
+    return starts, ends, encodings, np.add.reduceat(each, np.cumsum(lengths) - lengths) - math.log2(len(ALPHABETS))
+
+
+def scan(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
+    """``doc_id``, ``known`` spans, the number of tokens ``tested`` and the random-looking ``tokens`` of each document.
+
+    A token has ``start``, ``end`` and ``bits``, the whole part of its log2 likelihood ratio. Ratios
+    under 1 / ``false_share`` are left out: they could not pass if all tokens were as good.
     """
     span = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.string()), ("end", pa.int32())]))
-    token = pa.list_(pa.struct([(n, pa.int32()) for n in ("start", "end", "encoding", "band", "level", "plain")]))
-
-    def level(p: np.ndarray) -> list[int]:
-        return np.minimum(-4 * np.log10(np.maximum(p, 1e-30)), LEVELS - 1).astype(int).tolist()
+    token = pa.list_(pa.struct([(n, pa.int32()) for n in ("start", "end", "bits")]))
+    gains = random_gains(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             given = batch.column("text").to_pylist()
-            known, places, strings, codes, plain = [], [], [], [], []
-            for n, text in enumerate(given):
-                known.append([{"start": a, "kind": k, "end": b} for a, k, b in known_secrets(text)])
-                for m in LONG.finditer(text):
-                    places.append((n, m.start(), m.end()))
-                    strings.append(m[0].rstrip("=") or m[0])
-                    codes.append(encoding_of(m[0]))
-                    plain.append(ordinary_text(text, *m.span(), len(strings[-1])))
-            levels = level(randomness(strings, codes))
-            compared = [i for i, p in enumerate(plain) if len(p) == len(strings[i])]
-            beside = dict(zip(compared, level(randomness([plain[i] for i in compared], [codes[i] for i in compared]))))
-            tokens: list[list[dict]] = [[] for _ in given]
-            for i, (n, start, end) in enumerate(places):
-                band = min(len(strings[i]) // BAND, BANDS - 1)
-                tokens[n].append({"start": start, "end": end, "encoding": codes[i], "band": band, "level": levels[i], "plain": beside.get(i)})
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(known, span), pa.array(tokens, token)], ["doc_id", "known", "tokens"])
-
-    schema = "doc_id long, known array<struct<start: int, kind: string, end: int>>, tokens array<struct<start: int, end: int, encoding: int, band: int, level: int, plain: int>>"
+            known = [[{"start": a, "kind": k, "end": b} for a, k, b in known_secrets(text)] for text in given]
+            tested, tokens = np.zeros(len(given), "i8"), [[] for _ in given]
+            for first, some, raw in _chunks(given):
+                starts, ends, encodings, bits = weigh_tokens(raw, gains)
+                begins = np.cumsum([1, *[len(t) + 1 for t in some]])
+                owner = np.searchsorted(begins, starts, "right") - 1
+                tested[first : first + len(some)] = np.bincount(owner, minlength=len(some))
+                good = np.flatnonzero(bits >= -math.log2(false_share))
+                places = list(zip(owner[good].tolist(), (starts - begins[owner])[good].tolist(), (ends - begins[owner])[good].tolist()))
+                strings = [some[n][a:b].rstrip("=") or some[n][a:b] for n, a, b in places]
+                random = randomness(strings, encodings[good].tolist()) >= NOT_RANDOM
+                for (n, a, b), ratio, passes in zip(places, np.minimum(bits[good], MOST_BITS).astype(int).tolist(), random):
+                    if passes:
+                        tokens[first + n].append({"start": a, "end": b, "bits": ratio})
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(known, span), pa.array(tested), pa.array(tokens, token)], ["doc_id", "known", "tested", "tokens"])
+
+    schema = "doc_id long, known array<struct<start: int, kind: string, end: int>>, tested long, tokens array<struct<start: int, end: int, bits: int>>"
     return texts(docs).mapInArrow(run, schema)
 
 
-def passing_levels(scanned: DataFrame, false_share: float = FALSE_SHARE) -> dict[tuple[int, int], int]:
-    """For each encoding and length band, the worst level at which ordinary text is at most ``false_share`` of what passes.
-
-    The counts come from all documents; there are at most encodings x bands x levels of them.
-    """
-    each = scanned.select(F.explode("tokens").alias("t")).select("t.*")
-    rows = each.select("encoding", "band", F.explode(F.array(F.struct(F.col("level").alias("at"), F.lit(1).alias("token")), F.struct(F.col("plain").alias("at"), F.lit(0).alias("token")))).alias("x"))
-    counts = rows.filter("x.at is not null").groupBy("encoding", "band", "x.at").agg(F.sum("x.token").alias("tokens"), F.sum(1 - F.col("x.token")).alias("plain")).collect()
-    tables: dict[tuple[int, int], np.ndarray] = {}
-    for r in counts:
-        tables.setdefault((r["encoding"], r["band"]), np.zeros((2, LEVELS)))[:, r["at"]] = r["tokens"], r["plain"]
-    passing = {}
-    for key, table in tables.items():
-        tokens, plain = table.cumsum(axis=1)
-        good = np.flatnonzero((plain + 1) <= false_share * tokens)
-        if len(good):
-            passing[key] = int(good[-1])
-    return passing
+def passing_bits(scanned: DataFrame, false_share: float = FALSE_SHARE) -> int | None:
+    """The least ``bits`` that a token needs to be reported (Benjamini-Hochberg over all tokens tested); None if none passes."""
+    tested = scanned.agg(F.sum("tested")).first()[0] or 0
+    counts = scanned.select(F.explode("tokens.bits").alias("bits")).groupBy("bits").count().collect()
+    found, least = 0, None
+    for bits, n in sorted(map(tuple, counts), reverse=True):
+        found += n
+        if tested * 2.0**-bits <= false_share * found:
+            least = bits
+    return least
 
 
 def find_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
@@ -178,12 +213,11 @@ def find_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
     Spans are ``start``, ``kind``, ``end`` in characters, by start and then in the order of KINDS. A
     random token is left out where a known secret overlaps it. Null texts are empty and have none.
     """
-    scanned = materialize(scan(docs), "secrets")
-    passing = passing_levels(scanned, false_share)
-    limits = F.create_map(*[F.lit(x) for (e, b), v in passing.items() for x in (e * BANDS + b, v)]) if passing else None
-    if limits is None:
+    scanned = materialize(scan(docs, false_share), "secrets")
+    least = passing_bits(scanned, false_share)
+    if least is None:
         return scanned.select("doc_id", "known", F.col("known").alias("spans"))
-    good = F.filter("tokens", lambda t: (t["level"] <= F.element_at(limits, t["encoding"] * BANDS + t["band"])) & ~F.exists("known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
+    good = F.filter("tokens", lambda t: (t["bits"] >= least) & ~F.exists("known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
     random = F.transform(good, lambda t: F.struct(t["start"].alias("start"), F.lit("random").alias("kind"), t["end"].alias("end")))
     # A random token never starts where a known secret does, so the start alone orders them.
     order = lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(F.array_position(F.array(*map(F.lit, KINDS)), a["kind"]).cast("int") - F.array_position(F.array(*map(F.lit, KINDS)), b["kind"]).cast("int"))
