@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltspan.llm.columns import texts
+from voltspan.session import materialize
 
 MIN_WORDS = 12
 GROUP_WORDS = 1 << 20  # words of several documents searched for repeats at once
 TILE_FIELDS = "id long, digest long, octave int, lowest int, start long, boundary int, words array<int>"
+RUNS = "array<struct<start:long,period:long,length:long>>"
 FRAGMENT_FIELDS = "id long, digest long, period long, start long, stop long, begins boolean, ends boolean"
 
 
@@ -50,10 +52,10 @@ def tile_matches(words: list[int], boundary: int, octave: int, lowest: int, min_
     after = words[boundary:]
     ahead = z_function(after)
     periods = [q for q in range(lowest, min(2 * octave, len(after))) if ahead[q]]
-    smaller = next((p for p in range(1, min(lowest, len(after))) if ahead[p] == len(after) - p), None)
+    smaller = next((p for p in range(1, len(after)) if ahead[p] >= p), None)
     if smaller:
         # Where both periods hold for as long as their sum, the run has a common divisor of them as its period.
-        periods = [q for q in periods if ahead[q] < smaller]
+        periods = [q for q in periods if q <= smaller or min(smaller + ahead[smaller], q + ahead[q]) < smaller + q]
     if not periods:
         return []
     reach = min(2 * octave, len(after))
@@ -93,25 +95,51 @@ def _followed(names: np.ndarray, order: np.ndarray, places: np.ndarray, lowest:
     return (at < n) & (distance >= lowest) & (distance < 2 * octave)
 
 
-def document_tiles(documents: list[list[bytes]], min_words: int) -> Iterator[tuple[int, int, int, int, int, np.ndarray]]:
-    """(document, octave, lowest period, start, boundary, words) of every tile that can hold part of a run.
+def _joined(documents: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all documents as numbers, and the document that each belongs to.
 
-    A run's words agree with those a period on for at least an octave's length, so they do
-    at some multiple of it, and half an octave's words next to that place occur again
-    a period on. Other tiles are left out, and so are documents without such repeats.
+    Every document ends with a number that occurs nowhere else, so no repeat spans two.
     """
     lengths = np.array([len(words) for words in documents], dtype="i8")
     flat = pa.array([word for words in documents for word in words], pa.binary()).dictionary_encode()
-    plain = flat.indices.to_numpy().astype("i8")
-    # Every document ends with a number that occurs nowhere else, so no repeat spans two.
     stops = np.cumsum(lengths + 1)
     words = np.empty(int(stops[-1]), dtype="i8")
     ends = np.zeros(len(words), dtype=bool)
     ends[stops - 1] = True
-    words[~ends] = plain
+    words[~ends] = flat.indices.to_numpy()
     words[ends] = len(flat.dictionary) + np.arange(len(documents))
-    owner = np.repeat(np.arange(len(documents)), lengths + 1)
-    place = np.arange(len(words)) - np.repeat(stops - lengths - 1, lengths + 1)
+    return words, np.repeat(np.arange(len(documents)), lengths + 1)
+
+
+def repeating(documents: list[list[bytes]], min_words: int) -> np.ndarray:
+    """Which documents hold some sequence of half of ``min_words`` words twice; all with a run do.
+
+    Sequences are compared by hash, so a few others can be among them.
+    """
+    words, owner = _joined(documents)
+    hashes = np.zeros(len(words), dtype="u8")
+    for i in range(min_words // 2):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + _shifted(words, i).view("u8") + np.uint64(1)
+    hashes *= np.uint64(0xBF58476D1CE4E5B9)
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(0x94D049BB133111EB)
+    low = np.uint64(GROUP_WORDS - 1)
+    keys = np.sort(hashes & ~low | owner.astype("u8"))
+    found = np.zeros(len(documents), dtype=bool)
+    found[(keys[1:][keys[1:] == keys[:-1]] & low).astype("i8")] = True
+    return found
+
+
+def document_tiles(documents: list[list[bytes]], min_words: int) -> Iterator[tuple[int, int, int, int, int, np.ndarray]]:
+    """(document, octave, lowest period, start, boundary, words) of every tile that can hold part of a run.
+
+    A run's words agree with those a period on for at least an octave's length, so they do
+    at some multiple of it, and half an octave's words next to that place occur again
+    a period on. Other tiles are left out, and so are documents without such repeats.
+    """
+    words, owner = _joined(documents)
+    lengths = np.array([len(own) for own in documents], dtype="i8")
+    place = np.arange(len(words)) - np.repeat(np.cumsum(lengths + 1) - lengths - 1, lengths + 1)
 
     octave, lowest = min_words // 2, 1
     sequence = octave // 2
@@ -156,6 +184,19 @@ def _grouped(texts: Iterator[str]) -> Iterator[list[list[bytes]]]:
         yield group
 
 
+def _chosen(docs: DataFrame, min_words: int, repeats: bool) -> DataFrame:
+    """The documents that may have runs, or the others."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = _grouped(t.as_py() for t in batch.column("text"))
+            found = [repeating(group, min_words) for group in groups]
+            if found:
+                yield batch.filter(pa.array(np.concatenate(found) == repeats))
+
+    return docs.mapInArrow(choose, docs.schema)
+
+
 def _tiles(docs: DataFrame, min_words: int) -> DataFrame:
     schema = pa.schema([("id", "i8"), ("digest", "i8"), ("octave", "i4"), ("lowest", "i4"), ("start", "i8"), ("boundary", "i4"), ("words", pa.list_(pa.int32()))])
 
@@ -210,7 +251,7 @@ def _stitched(fragments: DataFrame, min_words: int) -> DataFrame:
     return runs.groupBy("id", "digest").agg(F.sort_array(F.collect_list(F.struct("start", "period", "length"))).alias("runs"))
 
 
-def _without_repeats(text: str, runs: list[dict]) -> str:
+def _without_repeats(text: str, runs: list[dict] | None) -> str:
     words = text.encode().split()
     if runs:
         change = np.zeros(len(words) + 1, dtype="i8")
@@ -234,15 +275,18 @@ def find_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         raise ValueError("min_words must be 4 or more")
     # Rows that share id and text have the same runs; a missing id needs no number of its own.
     keyed = texts(docs).select("doc_id", F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("digest"), "text")
+    # Only texts with repeats are stored and shuffled.
+    some = materialize(_chosen(keyed, min_words, True), "repeating-texts")
     # Dealt by place too, so that a long document's tiles spread; a fixed number of tasks, as tiles are small but take long.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = _tiles(keyed.select("id", "digest", "text"), min_words).repartition(tasks, "id", "octave", "start")
-    rows = keyed.join(_stitched(_fragments(tiles, min_words), min_words), ["id", "digest"], "left")
-    rows = rows.select("doc_id", "text", F.coalesce("runs", F.array().cast("array<struct<start:long,period:long,length:long>>")).alias("runs"))
+    tiles = _tiles(some.select("id", "digest", "text"), min_words).repartition(tasks, "id", "octave", "start")
+    found = some.join(_stitched(_fragments(tiles, min_words), min_words), ["id", "digest"], "left")
+    rows = found.select("doc_id", "text", "runs").unionByName(_chosen(keyed, min_words, False).select("doc_id", "text", F.lit(None).cast(RUNS).alias("runs")))
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = [_without_repeats(t.as_py(), r.as_py()) for t, r in zip(batch.column("text"), batch.column("runs"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("runs"), pa.array(kept, pa.string())], ["doc_id", "runs", "collapsed"])
 
-    return rows.mapInArrow(collapse, "doc_id long, runs array<struct<start:long,period:long,length:long>>, collapsed string")
+    collapsed = rows.mapInArrow(collapse, f"doc_id long, runs {RUNS}, collapsed string")
+    return collapsed.withColumn("runs", F.coalesce("runs", F.array().cast(RUNS)))
