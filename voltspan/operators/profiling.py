@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltspan.functions.parsing import plain_number
-from voltspan.operators.validation import exact_quantiles
+from voltspan.operators.quantiles import exact_quantiles
 from voltspan.sources.raw_sessions import MEASURE_COLUMNS, SERIES_KEYS, SESSION_COLUMNS
 
 DAY_NAMES = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]  # English weekday abbreviations, Monday first
