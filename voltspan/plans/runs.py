@@ -2,58 +2,23 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltspan.operators import evaluation, forecasting, profiling, validation
-from voltspan.operators.baselines import LinearModel
 from voltspan.operators.importance import permutation_importance
-from voltspan.operators.models import INFREQUENT, FittedModel
+from voltspan.operators.network_forecast import network_forecast
 from voltspan.plans import features as feature_jobs
 from voltspan.plans import sessions
 from voltspan.plans.backtest import audited_numeric
 from voltspan.plans.modeling import compare_models, with_demand
 from voltspan.session import new_work_dir
 from voltspan.sources import raw_sessions
-from voltspan.sources.raw_sessions import SERIES_KEYS
 from voltspan.sources.tables import table_path, write_report, write_table
 
-RECURSIVE = re.compile(r"^(lag_[0-9]+h_sessions|rolling_[0-9]+h_sessions)$")
-CALENDAR = set(forecasting.CALENDAR_STEP_FEATURES)
 TOP_FEATURES = 20
 
 
-def forecastable(model: FittedModel, panel: DataFrame) -> tuple[LinearModel, DataFrame]:
-    """The fitted model as raw-feature weights plus a per-series offset for the recursive forecaster.
-
-    Inputs the recursion produces (session lags, trailing session means,
-    calendar parts) keep their weights divided by the training scale; every
-    other numeric input enters at its training fill value. Station and
-    location indicators become a per-series offset, joined onto the panel's
-    series (levels outside the frequent list take the shared indicator).
-    """
-    lr = model.pipeline.stages[-1]
-    coefs = dict(model.coefficients())
-    intercept = float(lr.intercept)
-    weights = {}
-    for f in model.prep.numeric:
-        w = coefs.get(f, 0.0) / float(model.prep.scales.get(f, 1.0) or 1.0)
-        if RECURSIVE.match(f) or f in CALENDAR:
-            weights[f] = w
-        else:
-            intercept += w * float(model.prep.fills.get(f) or 0.0)
-    spark = panel.sparkSession
-    series = panel.select(*SERIES_KEYS).distinct()
-    offset = F.lit(0.0)
-    for c, levels in model.prep.frequent.items():
-        table = spark.createDataFrame([(v, float(coefs.get(f"{c}={v}", 0.0))) for v in levels] or [("", 0.0)], f"{c} string, _w_{c} double")
-        series = series.join(F.broadcast(table), c, "left")
-        offset = offset + F.coalesce(F.col(f"_w_{c}"), F.lit(float(coefs.get(f"{c}={INFREQUENT}", 0.0))))
-    return LinearModel("fitted", model.target, intercept, weights), series.select(*SERIES_KEYS, offset.alias("_offset"))
-
-
 def charging_forecast_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = forecasting.HORIZON) -> DataFrame:
     """Run the core job end to end, write every result table, and return the run report row."""
     out = (output_dir or new_work_dir(spark, "charging-forecast-run")).rstrip("/")
@@ -81,9 +46,7 @@ def charging_forecast_run(spark: SparkSession, data_dir: str, output_dir: str |
     importance = permutation_importance(model, test).orderBy(F.desc("importance_mean"), "feature")
     write_table(importance, f"{out}/feature_importance")
     top = [r["feature"] for r in importance.limit(TOP_FEATURES).collect()]
-    linear, offsets = forecastable(model, panel)
-    hourly = forecasting.recursive_forecast(panel, linear, horizon, offsets)
-    write_table(hourly, f"{out}/hourly_forecast")
+    write_table(network_forecast(panel, model, horizon), f"{out}/hourly_forecast")
     written = spark.read.parquet(f"{out}/hourly_forecast")
     write_table(forecasting.daily_forecast(written), f"{out}/daily_forecast")
     report = spark.createDataFrame(
