@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltspan.functions.stats import regression_metric_columns
-from voltspan.operators import baselines, evaluation, validation
+from voltspan.operators import baselines, drift, evaluation, forecasting, validation
 from voltspan.operators import features as fx
 from voltspan.plans.features import core_feature_rows as feature_table_core
+from voltspan.plans.sessions import station_hour_panel
+from voltspan.sources.landed import parse_requests
 from voltspan.sources.raw_sessions import SERIES_KEYS
 from voltspan.sources.tables import read_table
 
@@ -137,6 +139,26 @@ def fixed_model_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.regression_metrics(preds)
 
 
+def forecast_horizon_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the stored demand model's week-long forecast from every Monday of the test period."""
+    panel = station_hour_panel(spark, data_dir)
+    table = feature_table_core(spark, data_dir)
+    cutoff = spark.range(1).select(validation.cutoff_hour(table).alias("c")).first()["c"]
+    ends = panel.agg(F.min("hour_ts").alias("first"), F.max("hour_ts").alias("last")).first()
+    origins = forecasting.monday_origins(cutoff, ends["first"], ends["last"]) if cutoff else []
+    model = baselines.load_linear_model(read_table(spark, data_dir, "model_terms"), "demand_linear")
+    return forecasting.horizon_backtest(panel, model, origins)
+
+
+def scoring_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the feature values of scoring requests with those of the training rows."""
+    train, _ = split_tables(spark, data_dir)
+    terms = read_table(spark, data_dir, "model_terms").filter(F.col("term") != baselines.INTERCEPT)
+    features = sorted(r["term"] for r in terms.select("term").distinct().collect())
+    requests = parse_requests(read_table(spark, data_dir, "score_requests"), features).filter("_object")
+    return drift.input_drift(train, requests, features)
+
+
 def fold_baselines(folds: DataFrame, target: str = "session_count") -> DataFrame:
     """Naive baselines per CV fold: fold train rows give the fallback, validate rows are scored."""
     spec = baselines.target_lags(target)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltspan.operators import cleaning, intervals, profiling
+from voltspan.operators import cleaning, intervals, profiling, site_load
 from voltspan.session import prepare_session, stored
 from voltspan.sources import raw_sessions
 from voltspan.sources.tables import table_path, write_report, write_table
@@ -134,6 +134,11 @@ def energy_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.energy_quantiles_approx(station_hour_panel(spark, data_dir))
 
 
+def site_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most vehicles plugged in at once per site and month, with the connectors used."""
+    return site_load.site_peak_load(clean_sessions(spark, data_dir))
+
+
 def run_session_cleaning(spark: SparkSession, data_dir: str, output_dir: str) -> dict:
     """Clean the export and write clean sessions, the quarantine table and the cleaning report.
 
