@@ -56,9 +56,15 @@ def _signed(value: int) -> int:
 
 
 def anchor_rows(docs: DataFrame, length: int) -> DataFrame:
-    """``core`` and ``around`` (hashes of what follows an anchor, and of all its windows), ``key`` of the text, ``lo``, ``hi``."""
+    """``core`` and ``around`` (hashes of what follows an anchor, and of all its windows), ``key`` of the text, ``lo``, ``hi``.
+
+    A window holds the core and, on one side of it, at least half of its other bytes.
+    ``left`` and ``right`` are hashes of the core with that half before or after it, null
+    where no window of the anchor reaches so far.
+    """
     core = length - int(length * REACH_SHARE) + 1
-    names, kinds = ["core", "around", "key", "lo", "hi"], [pa.int64()] * 3 + [pa.int32()] * 2
+    half = -(-(length - core) // 2)
+    names, kinds = ["core", "around", "key", "lo", "hi", "left", "right"], [pa.int64()] * 3 + [pa.int32()] * 2 + [pa.int64()] * 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh64_intdigest
@@ -73,9 +79,11 @@ def anchor_rows(docs: DataFrame, length: int) -> DataFrame:
                     columns[2] += [key] * len(place)
                     columns[3] += lo
                     columns[4] += hi
+                    columns[5] += [_signed(digest(data[p - half : p + core])) if a <= p - half else None for p, a in zip(place, lo)]
+                    columns[6] += [_signed(digest(data[p : p + core + half])) if b + length >= p + core + half else None for p, b in zip(place, hi)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
 
-    return docs.select("key", "text").mapInArrow(run, "core long, around long, key long, lo int, hi int")
+    return docs.select("key", "text").mapInArrow(run, "core long, around long, key long, lo int, hi int, left long, right long")
 
 
 def removed_runs(starts: list[tuple[int, int]], length: int) -> list[list[int]]:
@@ -179,6 +187,18 @@ def _compare_digests(parts: DataFrame, length: int) -> DataFrame:
     return windows.filter("key is not null").join(twice, "window", "left_semi").select("key", "lo", F.col("lo").alias("hi"))
 
 
+def _half_alike(kinds: DataFrame) -> DataFrame:
+    """The surroundings that agree with others on the core and half a window's other bytes before or after it.
+
+    The rest can't share a window with any, so it needs no comparison.
+    """
+    halves = F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("left").alias("half")), F.struct(F.lit(1).alias("side"), F.col("right").alias("half"))))
+    sides = kinds.select("core", "around", halves.alias("h")).select("core", "around", "h.*").filter("half IS NOT NULL")
+    shared = sides.groupBy("core", "side", "half").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")
+    known = sides.join(shared, ["core", "side", "half"], "left_semi").select("core", "around").distinct()
+    return materialize(kinds.join(known, ["core", "around"], "left_semi"), "half-alike")
+
+
 def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``removed`` (runs of bytes) and ``kept_sha256`` of every document.
 
@@ -190,10 +210,12 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     rows = materialize(anchor_rows(docs, length), "anchors")
     again = rows.groupBy("core").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("core")
     rows = materialize(rows.join(again, "core", "left_semi"), "repeated-anchors")
-    kinds = materialize(rows.groupBy("core", "around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "lo", "hi")).alias("one")), "surroundings")
+    one = F.min(F.struct("key", "lo", "hi")).alias("one")
+    kinds = materialize(rows.groupBy("core", "around").agg(F.count(F.lit(1)).alias("n"), one, F.first("left").alias("left"), F.first("right").alias("right")), "surroundings")
     certain = rows.join(kinds.filter("n > 1"), ["core", "around"], "left_semi").select("key", F.struct("lo", "hi").alias("done"))
-    mixed = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least")).filter("kinds > 1 and least = 1")
-    seen = kinds.join(mixed, "core").select(
+    alike = _half_alike(kinds)
+    mixed = alike.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least")).filter("kinds > 1 and least = 1")
+    seen = alike.join(mixed, "core").select(
         F.col("one.key").alias("key"),
         F.struct("core", "one.lo", "one.hi", (F.col("n") == 1).alias("open"), (F.col("kinds") > CROWD).alias("crowded")).alias("seen"),
     )
