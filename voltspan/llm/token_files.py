@@ -31,8 +31,8 @@ from voltspan.session import materialize, new_work_dir
 
 MAGIC = b"DACTOK01"
 BLOCK_BITS = 512
-FILE_TOKENS = 16_000_000  # a file is closed after the document that reaches this
-CACHED_WORDS = 1_000_000  # per Python worker; the cache starts anew beyond it
+FILE_TOKENS = 4_000_000  # a file is closed after the document that reaches this; a task holds its ids several times while it writes
+CACHED_WORDS = 200_000  # per Python worker; the cache starts anew beyond it
 
 MANIFEST = "part int, seq int, path string, n_docs long, n_tokens long"
 

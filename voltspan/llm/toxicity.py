@@ -29,7 +29,7 @@ LABELLED_DOCS = 8_000  # of each label, at most; the classifier is fitted on the
 CHAINS = 4_000  # with and without toxic tokens each, at most
 MIN_EXCESS = 15.0  # times as frequent among toxic documents, after two standard errors
 EPOCHS = 80
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 RARE_WORD = 8  # letters; such words tell documents apart
 FLAG_AT = 0.3
 TAGGED_AT_ONCE = 256  # texts; bounds what their marginals need
