@@ -21,7 +21,7 @@ from voltspan.llm.columns import texts
 from voltspan.session import materialize
 
 MIN_WORDS = 12
-GROUP_WORDS = 1 << 20  # words of several documents searched for repeats at once
+GROUP_WORDS = 1 << 18  # words of several documents searched for repeats at once
 TILE_FIELDS = "id long, digest long, octave int, lowest int, start long, boundary int, words array<int>"
 RUNS = "array<struct<start:long,period:long,length:long>>"
 FRAGMENT_FIELDS = "id long, digest long, period long, start long, stop long, begins boolean, ends boolean"
