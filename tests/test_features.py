@@ -115,3 +115,12 @@ def test_unusable_panels_stop_the_job(spark):
     for unusable in (panel.filter("false"), panel.union(panel)):
         with pytest.raises(ValueError):
             check_panel(unusable)
+
+
+def test_extended_comparisons_follow_the_preset(spark):
+    panel = series_panel(spark, [i % 5 for i in range(200)])
+    row = fx.build_features(panel, fx.EXTENDED).orderBy("hour_ts").toPandas().iloc[-1]
+    assert set(fx.extended_derived_columns()) <= set(row.index)
+    assert row.energy_change_1h_24h == row.energy_lag_1h - row.energy_lag_24h
+    assert row.energy_lag_24h_by_hour_sin == row.energy_lag_24h * row.hour_sin
+    assert row.energy_network_share_24h_ago == row.energy_lag_24h / (row.global_energy_lag_24h + 1)
