@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from voltspan.functions.stats import regression_metric_columns
 from voltspan.operators import baselines, drift, evaluation, forecasting, validation
 from voltspan.operators import features as fx
 from voltspan.plans.features import core_feature_rows as feature_table_core
+from voltspan.plans.forecasting import demand_model
 from voltspan.plans.sessions import station_hour_panel
+from voltspan.session import materialize
 from voltspan.sources.landed import parse_requests
 from voltspan.sources.raw_sessions import SERIES_KEYS
 from voltspan.sources.tables import read_table
@@ -139,15 +143,25 @@ def fixed_model_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.regression_metrics(preds)
 
 
-def forecast_horizon_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the stored demand model's week-long forecast from every Monday of the test period."""
+def test_mondays(spark: SparkSession, data_dir: str) -> list[datetime]:
+    """Mondays of the test period that a whole forecast horizon of the panel follows."""
     panel = station_hour_panel(spark, data_dir)
     table = feature_table_core(spark, data_dir)
     cutoff = spark.range(1).select(validation.cutoff_hour(table).alias("c")).first()["c"]
     ends = panel.agg(F.min("hour_ts").alias("first"), F.max("hour_ts").alias("last")).first()
-    origins = forecasting.monday_origins(cutoff, ends["first"], ends["last"]) if cutoff else []
-    model = baselines.load_linear_model(read_table(spark, data_dir, "model_terms"), "demand_linear")
-    return forecasting.horizon_backtest(panel, model, origins)
+    return forecasting.monday_origins(cutoff, ends["first"], ends["last"]) if cutoff else []
+
+
+def forecast_horizon_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the stored demand model's week-long forecast from every Monday of the test period."""
+    return forecasting.horizon_backtest(station_hour_panel(spark, data_dir), demand_model(spark, data_dir), test_mondays(spark, data_dir))
+
+
+def demand_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored demand model's forecast with a range that past forecasts of each series were off by."""
+    panel, model = station_hour_panel(spark, data_dir), demand_model(spark, data_dir)
+    past = forecasting.past_forecasts(panel, model, test_mondays(spark, data_dir))
+    return materialize(forecasting.with_bounds(forecasting.recursive_forecast(panel, model), past), "forecast-intervals")
 
 
 def scoring_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:

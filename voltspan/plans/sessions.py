@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltspan.operators import cleaning, intervals, profiling, site_load
-from voltspan.session import prepare_session, stored
+from voltspan.operators import cleaning, intervals, outages, profiling, series_identity, site_load
+from voltspan.session import materialize, prepare_session, stored
 from voltspan.sources import raw_sessions
 from voltspan.sources.tables import table_path, write_report, write_table
 
@@ -139,6 +139,21 @@ def site_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_load.site_peak_load(clean_sessions(spark, data_dir))
 
 
+def managed_charging_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each site's monthly energy peak would fall if vehicles charged evenly over their stay."""
+    return site_load.managed_charging_potential(clean_sessions(spark, data_dir))
+
+
+def silent_station_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches without sessions where usual demand called for some: likely outages."""
+    return outages.silent_stretches(station_hour_panel(spark, data_dir))
+
+
+def series_identity_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling or renaming of a station, with the name its series goes by."""
+    return materialize(series_identity.series_identity(clean_sessions(spark, data_dir)), "series-identity-map")
+
+
 def run_session_cleaning(spark: SparkSession, data_dir: str, output_dir: str) -> dict:
     """Clean the export and write clean sessions, the quarantine table and the cleaning report.
 
