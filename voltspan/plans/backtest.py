@@ -82,7 +82,8 @@ def series_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.prediction_errors(stand_in_predictions(spark, data_dir))
+    """The written table of test predictions with their errors."""
+    return materialize(evaluation.prediction_errors(stand_in_predictions(spark, data_dir)), "prediction-errors")
 
 
 def system_actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,12 +121,12 @@ def extended_analysis_run(spark: SparkSession, data_dir: str, output_dir: str |
     metrics = _comparison_metrics(demand_table, "demand").unionByName(_comparison_metrics(energy_table, "energy"))
     keep(evaluation.leaderboard(metrics), "model_leaderboard")
     keep(evaluation.baseline_uplift(metrics), "baseline_uplift")
-    keep(drivers.profile_table(spark, data_dir), "driver_profiles")
+    keep(drivers.driver_profiles(spark, data_dir), "driver_profiles")
     assignments, score = drivers.segmentation(spark, data_dir)
     assignments = keep(assignments, "segment_assignments")
-    keep(segments.segment_summary(assignments, drivers.profile_table(spark, data_dir), score), "segment_summary")
+    keep(segments.segment_summary(assignments, drivers.driver_profiles(spark, data_dir), score), "segment_summary")
     keep(segments.pca_projection(drivers.clustering_points(spark, data_dir)), "driver_pca_projection")
-    hourly = keep(forecast_jobs.demand_forecast_job(spark, data_dir), "hourly_forecast")
+    hourly = keep(forecast_jobs.hourly_forecast(spark, data_dir), "hourly_forecast")
     keep(forecasting.daily_forecast(hourly), "daily_station_forecast")
     keep(forecasting.system_forecast(hourly), "system_forecast")
     rows = [(name, path, spark.read.parquet(path).count()) for name, path in written]

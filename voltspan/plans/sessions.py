@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltspan.operators import cleaning, intervals, outages, profiling, series_identity, site_load
-from voltspan.session import materialize, prepare_session, stored
+from voltspan.session import materialize, new_work_dir, prepare_session, stored
 from voltspan.sources import raw_sessions
 from voltspan.sources.tables import table_path, write_report, write_table
 
@@ -58,15 +58,20 @@ def session_time_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_sessions(spark, data_dir)
+    """Run the cleaning job into a new work folder and return its clean session table."""
+    out = new_work_dir(spark, "session-cleaning")
+    run_session_cleaning(spark, data_dir, out)
+    return spark.read.parquet(f"{out}/clean_sessions")
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning_result(spark, data_dir).report()
+    """The written one-row funnel of the cleaning job."""
+    return write_report(cleaning_result(spark, data_dir).report(), new_work_dir(spark, "cleaning-report"))
 
 
 def rejected_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning_result(spark, data_dir).rejected()
+    """The written quarantine of all export lines that cleaning drops."""
+    return materialize(cleaning_result(spark, data_dir).rejected(), "rejected-sessions")
 
 
 def rejects_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +80,7 @@ def rejects_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_session_read(spark, data_dir)
-    return profiling.schema_profile(raw, cleaning.distinct_lines(raw))
+    return write_report(profiling.schema_profile(raw, cleaning.distinct_lines(raw)), new_work_dir(spark, "schema-profile"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,15 +162,14 @@ def series_identity_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_session_cleaning(spark: SparkSession, data_dir: str, output_dir: str) -> dict:
     """Clean the export and write clean sessions, the quarantine table and the cleaning report.
 
-    Fails listing missing required columns before any data is read.
+    Fails listing missing required columns before any data is read. The parsed lines are
+    stored first, as all three outputs come from them.
     """
-    result = cleaning_result(spark, data_dir)
+    result = cleaning.CleaningResult(materialize(cleaning_result(spark, data_dir).lines, "parsed-lines"))
     out = output_dir.rstrip("/")
     write_table(result.clean, f"{out}/clean_sessions")
     write_table(result.rejected(), f"{out}/rejected_sessions")
-    report = result.report()
-    write_report(report, f"{out}/cleaning_report")
-    return report.first().asDict()
+    return write_report(result.report(), f"{out}/cleaning_report").first().asDict()
 
 
 def run_panel_build(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -181,7 +185,6 @@ CLEAN_TABLE_CANDIDATES = ["clean_sessions", "cleaned_sessions", "sessions_clean"
 
 def result_table_preview(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """Run the cleaning job into a work folder, then preview its clean session table by candidate names."""
-    from voltspan.session import new_work_dir
     from voltspan.sources.results import preview, read_result_table
 
     out = new_work_dir(spark, "cleaning-job")

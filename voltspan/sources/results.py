@@ -47,6 +47,7 @@ def read_result_table(
 
 def preview(df: DataFrame, limit: int = 100, order_by: list[str] | None = None) -> DataFrame:
     """The first ``limit`` rows (1 to 10,000) of a table, in a stable order."""
-    limit = max(1, min(int(limit), 10_000))
+    if not 1 <= limit <= 10_000:
+        raise ValueError(f"a preview shows 1 to 10,000 rows, not {limit}")
     order = order_by or df.columns
     return df.orderBy(*order).limit(limit)

@@ -26,9 +26,10 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     writer.format(fmt).save(path)
 
 
-def write_report(df: DataFrame, path: str) -> None:
-    """Write a small report DataFrame as JSON lines in a single file."""
+def write_report(df: DataFrame, path: str) -> DataFrame:
+    """Write a small report DataFrame as JSON lines in a single file, and read it back."""
     df.coalesce(1).write.mode("overwrite").json(path)
+    return df.sparkSession.read.schema(df.schema).json(path)
 
 
 def report_to_json(row_dict: dict) -> str:
