@@ -27,7 +27,7 @@ from voltspan.llm.columns import texts
 EDIT_SHARE = 0.08  # edits allowed, as a share of the item's length
 GRAM = 8
 SPARE_BITS = 6  # of a table of byte strings, beyond those that number them
-SHORT_ITEM = 32  # bytes; shorter items must occur as they are
+SHORT_ITEM = 32  # bytes; shorter items are found by a piece that no edit touches
 LENGTH_STEP = 32  # items whose lengths round up to the same multiple share a window size
 STRIDE = 6  # bytes between windows; the walk makes up for the rest
 WALKS = 4
@@ -64,6 +64,13 @@ def closest_edit(pattern: bytes, text: bytes) -> tuple[int, int]:
     return best
 
 
+def window_starts(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Every STRIDE-th byte of each text, and all of its first ones, before which no window can start."""
+    each = -(-sizes // STRIDE)
+    regular = np.repeat(firsts - STRIDE * (np.cumsum(each) - each), each) + STRIDE * np.arange(each.sum())
+    return np.concatenate([regular, (firsts[:, None] + np.arange(1, STRIDE)).ravel()])
+
+
 class LeakFinder:
     """Finds passages of some items (``item_id``, text) in texts."""
 
@@ -142,7 +149,7 @@ class LeakFinder:
         return out + self._find(held) if held else out
 
     def _find(self, held: list[tuple[int, bytes]]) -> list[tuple[int, int, int, str]]:
-        found = {(n, i): (0, t.decode("utf-8", "replace")) for i, t in self.short for n, text in held if t in text}
+        found = {(n, i): met for i, t in self.short for n, text in held if (met := self._short(t, text))}
         if self.items:
             pad = GAP * (3 * max(self.sizes) // GRAM + 1)
             whole = GAP.join(t for _, t in held) + pad
@@ -150,9 +157,26 @@ class LeakFinder:
             self._search(held, whole, firsts, found)
         return [(n, i, edits, passage) for (n, i), (edits, passage) in found.items()]
 
+    def _short(self, item: bytes, text: bytes) -> tuple[int, str] | None:
+        """Edits and passage of the closest match within the distance. One more piece than edits leaves a piece as it is."""
+        if item in text:
+            return 0, item.decode("utf-8", "replace")
+        allowed = self.allowed(item)
+        ends = [len(item) * p // (allowed + 1) for p in range(allowed + 2)]
+        best = None
+        for begin, end in zip(ends, ends[1:]) if allowed else []:
+            at = text.find(item[begin:end])
+            while at >= 0:
+                part = text[max(0, at - begin - allowed) : at - begin + len(item) + allowed]
+                edits, last = closest_edit(item, part)
+                if edits <= allowed and (best is None or edits < best[0]):
+                    best = edits, part[max(0, last - len(item)) : last].decode("utf-8", "replace")
+                at = text.find(item[begin:end], at + 1)
+        return best
+
     def _search(self, held: list[tuple[int, bytes]], whole: bytes, firsts: np.ndarray, found: dict) -> None:
         text, hashed = np.frombuffer(whole, dtype="u1"), self._hashed(whole)
-        every = np.arange(0, firsts[-1], STRIDE)
+        every = window_starts(firsts[:-1], np.diff(firsts) - GRAM)
         for size, of in self.sizes.items():
             shift, grams = self.grams[size]
             hits = np.concatenate([np.zeros(1, "i4"), np.cumsum(grams[hashed >> shift], dtype="i4")])
