@@ -124,3 +124,23 @@ def test_extended_comparisons_follow_the_preset(spark):
     assert row.energy_change_1h_24h == row.energy_lag_1h - row.energy_lag_24h
     assert row.energy_lag_24h_by_hour_sin == row.energy_lag_24h * row.hour_sin
     assert row.energy_network_share_24h_ago == row.energy_lag_24h / (row.global_energy_lag_24h + 1)
+
+
+def test_energy_deviations_are_precise(spark):
+    rng = np.random.default_rng(3)
+    spec = fx.EXTENDED
+    values = np.concatenate([1e7 + rng.random(400), np.full(400, 0.1)])
+    times = series_panel(spark, np.ones(len(values))).toPandas()
+    times["total_energy_kwh"] = values
+    df = fx.with_block_spread(fx.with_window_helpers(spark.createDataFrame(times)), "total_energy_kwh", max(spec.energy_family_windows))
+    got = df.withColumns(fx.extended_columns(spec)).orderBy("hour_ts").toPandas()
+    past = pd.Series(values).shift(1)
+    for w in spec.energy_family_windows:
+        std = got[f"energy_rolling_{w}h_std"].to_numpy(dtype=float)
+        # Straight from each window's own values, as running formulas lose digits here.
+        expected = np.array([np.std(values[max(0, i - w) : i], ddof=1) if i > 1 else np.nan for i in range(len(values))])
+        known = ~np.isnan(std)
+        assert known[w:].all()
+        np.testing.assert_allclose(std[known], expected[known], rtol=1e-6, atol=1e-12)
+        assert (std[400 + w + 1 :] == 0).all()
+        np.testing.assert_allclose(got[f"energy_rolling_{w}h_mean"][w + 1 :], past.rolling(w).mean()[w + 1 :], rtol=1e-6)

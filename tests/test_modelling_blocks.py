@@ -157,7 +157,7 @@ def test_permutation_importance_matches_brute_force(spark):
     from voltspan.operators import importance, models
 
     rng = np.random.default_rng(5)
-    n = 60
+    n = 3000
     x = rng.normal(size=(n, 2))
     y = 3.0 * x[:, 0] + 0.1 * x[:, 1] + rng.normal(scale=0.05, size=n)
     t0 = datetime(2024, 1, 1)
@@ -166,20 +166,25 @@ def test_permutation_importance_matches_brute_force(spark):
     model = models.fit_linear(df, ["a", "b"], "y", "ridge", alpha=0.0)
     got = {r.feature: r.importance_mean for r in importance.permutation_importance(model, df).collect()}
     assert got["a"] > got["b"] > -0.05
-    # Brute force: shift each input by the same seeded offsets and rescore.
-    pred = model.raw(df).orderBy("hour_ts").toPandas()
+    # Brute force: shuffle each input on its own and rescore.
+    pred = model.raw(df).toPandas()
     base = np.sqrt(np.mean((pred["raw_prediction"] - pred["y"]) ** 2))
-    gen = np.random.default_rng(42)
-    offsets = [int(gen.integers(1, n)) for _ in range(3)]
     coef = dict(model.coefficients())
     for f in ["a", "b"]:
         scaled = pred[f"_n_{f}"].to_numpy()
-        incs = []
-        for off in offsets:
-            other = np.roll(scaled, -off)
-            p = pred["raw_prediction"].to_numpy() + coef[f] * (other - scaled)
-            incs.append(np.sqrt(np.mean((p - pred["y"].to_numpy()) ** 2)) - base)
-        assert got[f] == pytest.approx(np.mean(incs), abs=1e-9)
+        shuffled = [pred["raw_prediction"] + coef[f] * (rng.permutation(scaled) - scaled) for _ in range(40)]
+        assert got[f] == pytest.approx(np.mean([np.sqrt(np.mean((p - pred["y"]) ** 2)) - base for p in shuffled]), rel=0.05)
+
+
+def test_shuffled_positions_are_permutations(spark, monkeypatch):
+    from voltspan.operators import importance
+
+    monkeypatch.setattr(importance, "BUCKET_ROWS", 30)
+    rows = importance.shuffled_positions(spark.range(500).withColumnRenamed("id", "_pos"), 500, 3).collect()
+    orders = [[to for _, to in sorted((r["_pos"], r["_to"]) for r in rows if r["repeat"] == k)] for k in range(3)]
+    assert all(sorted(order) == list(range(500)) for order in orders)
+    assert all(sum(i == to for i, to in enumerate(order)) < 10 for order in orders)
+    assert sum(a == b for a, b in zip(*orders[:2])) < 10
 
 
 def test_model_comparison_rules(spark):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltspan.operators import evaluation, forecasting, profiling, validation
+from voltspan.operators import features as fx
 from voltspan.operators.importance import permutation_importance
 from voltspan.operators.network_forecast import network_forecast
 from voltspan.plans import features as feature_jobs
@@ -71,12 +72,16 @@ def _comparison_metrics(table: DataFrame, task: str) -> DataFrame:
     return table.select(F.lit(task).alias("task"), "model", "mae", "rmse", "r2", "wmape_pct")
 
 
+def extended_inputs(table: DataFrame) -> list[str]:
+    """Every feature of the extended table that a model may use, the energy families included."""
+    return sorted(c for c in fx.feature_columns(table) if dict(table.dtypes)[c] != "string")
+
+
 def extended_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extended run: extended features, demand and stacked energy models, evaluation, segments and forecasts.
 
     Writes every result table under ``output_dir`` and returns one row per table with its row count.
     """
-    from voltspan.operators import features as fx
     from voltspan.operators import segments
     from voltspan.plans import drivers
     from voltspan.plans import forecasting as forecast_jobs
@@ -97,7 +102,7 @@ def extended_analysis_run(spark: SparkSession, data_dir: str, output_dir: str |
     table = keep(feature_jobs.extended_feature_rows(spark, data_dir), "feature_table_extended")
     train, test = validation.train_test(table)
     audit = keep(
-        validation.feature_audit(train, validation.candidate_features(table.columns), fx.EXTENDED.audit_threshold),
+        validation.feature_audit(train, extended_inputs(table), fx.EXTENDED.audit_threshold),
         "feature_audit",
     )
     kept = validation.kept_features(audit)
