@@ -34,7 +34,8 @@ class MixPlan:
     weights: tuple[float, ...] = (3.0, 1.0, 2.0)
     share: float = 1.5  # words to take, as a share of all words
     most: int = 2  # times that a document may be taken
-    block_words: int = 256
+    block_words: int = 256  # fewer in sources too small for least_blocks of them
+    least_blocks: int = 100
     shard_blocks: int = 4096
     seed: int = 42
 
@@ -158,16 +159,18 @@ def mix(docs: DataFrame, plan: MixPlan = MixPlan()) -> tuple[DataFrame, DataFram
     lined = running_total(sized, "size", order, "at").drop("digest")
     sources = lined.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("at").alias("source_at"))
     sources = source_targets(sources, plan)
-    sources = materialize(sources.withColumn("blocks", F.ceil(F.col("source_size") / plan.block_words).cast("long")), "source-targets")
+    # A source gives whole blocks, so a small one needs short blocks to come near its target.
+    sources = sources.withColumn("length", F.least(F.lit(plan.block_words), F.greatest(F.lit(1), F.floor(F.col("source_size") / plan.least_blocks))).cast("long"))
+    sources = materialize(sources.withColumn("blocks", F.ceil(F.col("source_size") / F.col("length")).cast("long")), "source-targets")
 
     joined = lined.withColumnRenamed("source", "of").join(sources, F.col("of").eqNullSafe(F.col("source")))
     joined = joined.withColumn("offset", F.col("at") - F.col("source_at"))
     last = F.col("offset") + F.col("size")
-    ends = F.col("block") * plan.block_words
+    begins = F.col("block") * F.col("length")
     covered = (
         joined.filter("size > 0")
-        .select("at", "doc_id", "rank", "offset", last.alias("last"), F.explode(F.sequence(F.floor(F.col("offset") / plan.block_words), F.floor((last - 1) / plan.block_words))).alias("block"))
-        .select("at", "doc_id", "rank", "block", (F.greatest("offset", ends) - F.col("offset")).alias("start"), (F.least("last", ends + plan.block_words) - F.col("offset")).alias("stop"))
+        .select("at", "doc_id", "rank", "length", "offset", last.alias("last"), F.explode(F.sequence(F.floor(F.col("offset") / F.col("length")), F.floor((last - 1) / F.col("length")))).alias("block"))
+        .select("at", "doc_id", "rank", "block", (F.greatest("offset", begins) - F.col("offset")).alias("start"), (F.least("last", begins + F.col("length")) - F.col("offset")).alias("stop"))
     )
     # Both sides grow with the input; Spark can't estimate what the tasks deal and would broadcast it.
     pieces = covered.join(shard_blocks(sources, plan).hint("merge"), ["rank", "block"]).drop("rank", "block")
