@@ -12,7 +12,7 @@ from voltspan.operators import baselines, drift, evaluation, forecasting, valida
 from voltspan.operators import features as fx
 from voltspan.plans.features import core_feature_rows as feature_table_core
 from voltspan.plans.forecasting import demand_model
-from voltspan.plans.sessions import station_hour_panel
+from voltspan.plans.sessions import derived, station_hour_panel
 from voltspan.session import materialize
 from voltspan.sources.landed import parse_requests
 from voltspan.sources.raw_sessions import SERIES_KEYS
@@ -43,8 +43,8 @@ def audited_numeric(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     """Train and test rows with the names of the audited features kept for modelling."""
     table = feature_table_core(spark, data_dir)
     train, test = validation.train_test(table)
-    audit = validation.feature_audit(train, validation.candidate_features(table.columns), fx.CORE.audit_threshold)
-    return train, test, validation.kept_features(audit)
+    audit = lambda: validation.feature_audit(train, validation.candidate_features(table.columns), fx.CORE.audit_threshold)
+    return train, test, validation.kept_features(derived(spark, data_dir, "core_feature_audit", audit))
 
 
 def feature_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
