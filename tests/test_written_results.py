@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from voltspan.operators import cleaning
 from voltspan.plans import backtest, drivers, forecasting, ingest, sessions
-from voltspan.session import shared_checkpoint_root
+from voltspan.session import prepare_session, shared_checkpoint_root, stored
 from voltspan.sources.results import preview
 from voltspan.streaming import ingest as streams
 
@@ -53,3 +53,11 @@ def test_preview_limits(spark):
     for limit in (0, 10_001):
         with pytest.raises(ValueError):
             preview(spark.range(5), limit)
+
+
+def test_tasks_share_a_stored_table_of_long_lists(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "source"))
+    lists = spark.range(300).coalesce(1).select("id", F.expr("transform(sequence(1, 8000), x -> xxhash64(id, x))").alias("hours"))
+    table = stored(prepare_session(spark), "long-lists", str(tmp_path / "source"), lambda: lists)
+    rows = [len(part) for part in table.select("id").rdd.glom().collect()]
+    assert sum(rows) == 300 and max(rows) < 200
