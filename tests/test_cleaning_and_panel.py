@@ -1,8 +1,10 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.golden import golden_raw
+from voltspan.functions.parsing import clock_seconds, session_date
 from voltspan.operators import cleaning, intervals, profiling
 from voltspan.sources.raw_sessions import MissingColumnsError, header_mapping, require_columns
 
@@ -108,3 +110,12 @@ def test_plain_numbers_only(spark):
 
     df = spark.createDataFrame([("12.5",), (" 12.5 ",), ("1d",), ("NaN",), ("abc",), ("-3",), ("1e3",)], "x string")
     assert [r.v for r in df.select(plain_number(F.col("x")).alias("v")).collect()] == [12.5, 12.5, None, None, None, -3.0, None]
+
+
+def test_dates_and_clocks_parse_without_patterns_or_splits(spark):
+    """No cell goes through a date pattern, a split or a replacement, which take most of the time of reading an export."""
+    rows = [(" 2/29/2024\t", "1:02:03"), ("2/30/2023", "99:59:59\n"), ("2023-01-05T10:11", "1:2:3"), ("13/1/2023", "10:60:00")]
+    table = spark.createDataFrame(rows, "d string, c string").select(session_date(F.col("d")).alias("d"), clock_seconds(F.col("c")).alias("c"))
+    assert [tuple(r) for r in table.collect()] == [(datetime(2024, 2, 29), 3723), (None, 359999), (datetime(2023, 1, 5, 10, 11), None), (None, None)]
+    plan = table._jdf.queryExecution().analyzed().toString()
+    assert not any(slow in plan for slow in ("regexp_replace", "split(", "M/d/yyyy"))
